@@ -1,0 +1,29 @@
+"""Durable progress of multi-round jobs, kept as a small Parquet table.
+
+A round appends one row after its output is fully written, so a job that
+stops and restarts skips exactly the rounds already finished.
+"""
+
+from __future__ import annotations
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+
+
+def read_parquet_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
+
+
+def finished_rounds(spark: SparkSession, path: str) -> set[str]:
+    """Keys of the rounds recorded as finished (a handful of rows)."""
+    done = read_parquet_or_none(spark, path)
+    if done is None:
+        return set()
+    return {r["round"] for r in done.select("round").distinct().collect()}
+
+
+def mark_finished(spark: SparkSession, path: str, key: str) -> None:
+    spark.createDataFrame([(key,)], "round string").write.mode("append").parquet(path)
