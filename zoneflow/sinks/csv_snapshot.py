@@ -17,6 +17,8 @@ CSV_WRITE_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
     "lineSep": "\n",
+    # Empty text is written bare, as pandas does, header name of the index included.
+    "emptyValue": "",
 }
 
 
