@@ -22,12 +22,14 @@ def write_partitioned_parquet(df: DataFrame, path: str, partition_by: str | list
 
     ``mode``: ``append`` adds files; ``replace_partitions`` replaces only the
     partitions present in ``df``; ``replace_all`` replaces the whole folder.
-    One run usually writes one date, so the data is not repartitioned by the
-    partition column (that would put a whole date in one task); file size is
-    bounded with ``maxRecordsPerFile`` instead.
+    Rows are rebalanced on the partition columns first: adaptive execution
+    then sizes the write tasks from the data, so each partition gets a few
+    well-sized files instead of one small file from every task, and a hot
+    date is split over several tasks rather than landing in one.
+    ``maxRecordsPerFile`` additionally bounds any single file.
     """
     cols = [partition_by] if isinstance(partition_by, str) else list(partition_by)
-    writer = df.write.partitionBy(*cols).format("parquet")
+    writer = df.hint("rebalance", *cols).write.partitionBy(*cols).format("parquet")
     if max_records_per_file:
         writer = writer.option("maxRecordsPerFile", max_records_per_file)
     if mode == APPEND:
