@@ -132,6 +132,11 @@ def sync_catalog_late_column(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.table(table).select(*[f.name for f in schemas.CLEANED.fields], "load_tag")
 
 
+def project_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four catalogue columns the ISBN join uses, key renamed isbn10_left."""
+    return books.project_catalog(_catalog(spark, data_dir))
+
+
 # ------------------------------------------------------------ cleaned to curated
 
 def dedup_by_isbn(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,6 +144,11 @@ def dedup_by_isbn(spark: SparkSession, data_dir: str) -> DataFrame:
     return books.dedup_by_isbn(_cleaned(spark, data_dir))
 
 
+def map_curated_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deduplicated cleaned rows in the nine curated columns, before the budget filter."""
+    return books.map_curated_schema(books.dedup_by_isbn(_cleaned(spark, data_dir)))
+
+
 def filter_budget(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned rows under the price limit with enough reviews."""
     return books.filter_budget(_cleaned(spark, data_dir))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from zoneflow import schemas
 from zoneflow.operators import play_stats, quality, star, user_agents
@@ -133,6 +134,53 @@ def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.quality_report(star_tables(spark, data_dir)).select("table_name", "row_count")
 
 
+def _table_check(spark: SparkSession, data_dir: str, table: str, column: str) -> DataFrame:
+    report = quality.table_report(table, star_tables(spark, data_dir)[table])
+    return report.select(F.col(column).alias("count"))
+
+
+def nulls_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact rows with any of songplay_id, start_time, user_id NULL (one count)."""
+    return _table_check(spark, data_dir, "songplays", "null_rows")
+
+
+def nulls_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _table_check(spark, data_dir, "users", "null_rows")
+
+
+def nulls_songs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _table_check(spark, data_dir, "songs", "null_rows")
+
+
+def nulls_artists(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _table_check(spark, data_dir, "artists", "null_rows")
+
+
+def nulls_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _table_check(spark, data_dir, "time", "null_rows")
+
+
+def count_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of the fact table (one count)."""
+    return _table_check(spark, data_dir, "songplays", "row_count")
+
+
+def count_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _table_check(spark, data_dir, "users", "row_count")
+
+
+def count_songs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _table_check(spark, data_dir, "songs", "row_count")
+
+
+def count_artists(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _table_check(spark, data_dir, "artists", "row_count")
+
+
+def count_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _table_check(spark, data_dir, "time", "row_count")
+
+
 # ------------------------------------------------------------ statistics
 
 def plays_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
