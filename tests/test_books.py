@@ -177,3 +177,11 @@ def test_global_position_is_gapless(spark):
     got = with_global_position(df, [F.col("k").desc()]).select("position", "k").collect()
     assert sorted(r.position for r in got) == list(range(1, 5001))
     assert all(r.position == 5000 - r.k for r in got)
+
+
+def test_weekly_pick_without_due_edition_has_no_row(spark, ws):
+    docs = spark.createDataFrame([doc(1, "2023-10-01", [])], DOC_SCHEMA)
+    lists = lists_df(spark, [])
+    cat = catalog_df(spark, [])
+    archives = spark.createDataFrame([], "archive_id bigint, file_name string, content binary")
+    assert book_jobs.run_weekly_pick(ws, docs, lists, cat, archives, "2024-01-01").count() == 0

@@ -61,10 +61,17 @@ def select_edition(spark: SparkSession, data_dir: str, run_date: str | None = No
 
 
 def ingest_lists(spark: SparkSession, data_dir: str, run_date: str | None = None) -> DataFrame:
-    """Land the due edition's snapshot as one CSV file and read it back."""
+    """Land the due edition's snapshot as one CSV file and read it back.
+
+    When no edition is due nothing is written and there are no rows.
+    """
     docs = _editions(spark, data_dir)
     ws = Workspace.create(spark, "ingest_lists")
-    path = book_jobs.run_ingest_lists(ws, docs, run_date or book_jobs.default_run_date(docs))
+    try:
+        path = book_jobs.run_ingest_lists(ws, docs, run_date or book_jobs.default_run_date(docs))
+    except book_jobs.NoEditionError:
+        return spark.createDataFrame([], schemas.RAW_LISTS).withColumn(
+            "row_index", F.col("row_index").cast("bigint"))
     snap = read_list_snapshots(spark, path)
     return snap.withColumn("row_index", F.col("row_index").cast("bigint"))
 

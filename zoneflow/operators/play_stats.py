@@ -11,9 +11,16 @@ from zoneflow.operators.star import filter_next_song
 EVENT_KEY = ["sessionId", "itemInSession"]
 
 
-def unique_events(events: DataFrame) -> DataFrame:
-    """One row per event: copies share (sessionId, itemInSession) and every value."""
-    return events.dropDuplicates(EVENT_KEY)
+def unique_events(events: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per event, keeping the event key and ``columns`` (default: all).
+
+    Copies of an event share (sessionId, itemInSession) and every other
+    value, so a plain ``distinct`` over the kept columns removes them; unlike
+    a key-only ``dropDuplicates`` it plans as a hash aggregate.
+    """
+    if columns is None:
+        return events.distinct()
+    return events.select(*EVENT_KEY, *[c for c in columns if c not in EVENT_KEY]).distinct()
 
 
 def plays_per_hour(fact: DataFrame) -> DataFrame:
@@ -51,8 +58,7 @@ def user_level_changes(events: DataFrame) -> DataFrame:
     inside each (user, day) chunk, then the chunk boundaries are compared, so
     no single task has to order one user's whole history.
     """
-    rows = (unique_events(events.where(F.col("userId").isNotNull()))
-            .select("userId", "ts", "sessionId", "itemInSession", "level")
+    rows = (unique_events(events.where(F.col("userId").isNotNull()), ["userId", "ts", "level"])
             .withColumn("chunk", F.call_function("div", F.col("ts"), F.lit(86_400_000))))
     order = ["ts", "sessionId", "itemInSession"]
     w = Window.partitionBy("userId", "chunk").orderBy(*order)
@@ -105,7 +111,7 @@ def daily_active_users(events: DataFrame) -> DataFrame:
 
 def unmatched_plays(events: DataFrame, songs: DataFrame) -> DataFrame:
     """Per day: distinct plays, those with a song of equal artist and duration, the rest."""
-    plays = unique_events(_play_day(events)).select("day", "artist", "length")
+    plays = unique_events(_play_day(events), ["day", "artist", "length"])
     keys = songs.select(F.col("artist_name").alias("artist"), F.col("duration").alias("length")) \
         .distinct().withColumn("_hit", F.lit(1))
     per_day = plays.join(keys, ["artist", "length"], "left").groupBy("day").agg(

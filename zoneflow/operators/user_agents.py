@@ -56,8 +56,13 @@ def with_families(df: DataFrame, agent: str = "userAgent") -> DataFrame:
 
 
 def user_agent_families(events: DataFrame) -> DataFrame:
-    """Distinct plays and listeners per browser, OS and device family."""
-    plays = with_families(unique_events(filter_next_song(events)))
-    return plays.groupBy("browser", "os", "device").agg(
-        F.count(F.lit(1)).cast("bigint").alias("plays"),
+    """Distinct plays and listeners per browser, OS and device family.
+
+    Plays are first counted per (agent text, user) with a map-side combine,
+    so the pattern tests run once per distinct pair rather than once per play.
+    """
+    per_agent = (unique_events(filter_next_song(events), ["userAgent", "userId"])
+                 .groupBy("userAgent", "userId").agg(F.count(F.lit(1)).alias("_plays")))
+    return with_families(per_agent).groupBy("browser", "os", "device").agg(
+        F.sum("_plays").cast("bigint").alias("plays"),
         F.countDistinct("userId").cast("bigint").alias("users"))

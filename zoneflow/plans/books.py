@@ -7,7 +7,7 @@ before later stages when an earlier stage fails.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zoneflow import schemas
@@ -110,9 +110,14 @@ def run_weekly_pick(ws: Workspace, docs: DataFrame, list_rows: DataFrame, catalo
     """One week end to end: ingest, unpack, clean, curate, pick.
 
     ``list_rows`` and ``catalog`` are the raw zones as already landed; this
-    run's snapshot and unpacked records are added to them.
+    run's snapshot and unpacked records are added to them. Stages run in
+    dependency order and an error stops the later ones. When no edition is
+    due the ingest stage writes nothing and the week has no pick.
     """
-    snapshot_path = run_ingest_lists(ws, docs, run_date)
+    try:
+        snapshot_path = run_ingest_lists(ws, docs, run_date)
+    except NoEditionError:
+        return ws.spark.createDataFrame([], schemas.CURATED)
     records, _ = run_ingest_catalog_archives(ws, archives)
     all_lists = list_rows.select(*schemas.RAW_LIST_COLUMNS).unionByName(
         read_list_snapshots(ws.spark, snapshot_path))

@@ -11,7 +11,6 @@ beyond the list of seen files.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from zoneflow import schemas
 from zoneflow.operators import books
