@@ -11,6 +11,7 @@ from zoneflow.plans import books as book_jobs
 from zoneflow.plans.backfill import run_backfill_weekly_picks
 from zoneflow.plans.catalog_merge import run_upsert_catalog
 from zoneflow.plans.workspace import Workspace
+from zoneflow.session import materialize
 from zoneflow.sinks.csv_snapshot import write_csv_snapshot
 from zoneflow.sinks.zones import REPLACE_ALL, REPLACE_PARTITIONS, create_external_table, \
     sync_catalog, write_partitioned_parquet
@@ -114,7 +115,7 @@ def write_partitioned_parquet_roundtrip(spark: SparkSession, data_dir: str) -> D
     """Write the cleaned rows by date, rewrite the latest date alone, read back."""
     ws = Workspace.create(spark, "write_partitioned_parquet")
     path = ws.path("cleaned")
-    cleaned = _cleaned(spark, data_dir)
+    cleaned = materialize(_cleaned(spark, data_dir))
     write_partitioned_parquet(cleaned, path, "published_date", mode=REPLACE_PARTITIONS)
     written = spark.read.parquet(path)
     latest = written.agg(F.max("published_date").alias("_d"))
@@ -128,7 +129,7 @@ def sync_catalog_late_column(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register the cleaned table, then append the latest date with a new column."""
     ws = Workspace.create(spark, "sync_catalog")
     table, path = ws.table(book_jobs.CLEANED_TABLE), ws.path("cleaned")
-    cleaned = _cleaned(spark, data_dir)
+    cleaned = materialize(_cleaned(spark, data_dir))
     latest = cleaned.agg(F.max("published_date").alias("_d"))
     is_latest = F.col("published_date") == F.col("_d")
     older = cleaned.join(F.broadcast(latest), is_latest, "left_anti")
@@ -295,6 +296,6 @@ def unmatched_list_books(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zone_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per edition date in the raw, cleaned and curated zones."""
-    cleaned = _cleaned(spark, data_dir)
+    cleaned = materialize(_cleaned(spark, data_dir))
     return list_stats.zone_row_counts(_lists(spark, data_dir), cleaned,
                                       books.cleaned_to_curated(cleaned))
