@@ -49,34 +49,37 @@ def all_rows(spark):
                                  schemas.PLAY_EVENTS)
 
 
-def test_dedup_stream_delivers_each_event_once_across_restarts(spark, tmp_path):
+def test_dedup_stream_delivers_each_event_once_across_restarts(spark, ws, tmp_path):
     land, target, ckpt = str(tmp_path / "land"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    table = ws.table("events")
     for i, (day, recs) in enumerate(days()):
         write_day(land, day, recs)
-        streams.run_dedup_events(spark, land, target, ckpt)  # each run is a restart
-    got = streams.read_deduped_events(spark, target)
+        streams.run_dedup_events(spark, land, table, target, ckpt)  # each run is a restart
+    got = streams.read_deduped_events(spark, table)
     assert got.count() == all_rows(spark).dropDuplicates(["sessionId", "itemInSession"]).count() == 10
 
 
-def test_replayed_batch_writes_nothing_twice(spark, tmp_path):
-    target = str(tmp_path / "out")
+def test_replayed_batch_writes_nothing_twice(spark, ws, tmp_path):
+    table = ws.table("events")
     batch = all_rows(spark).withColumn("event_day", F.to_date(F.timestamp_seconds(F.col("ts") / 1000)))
-    handle = append_new_keys(target, ["sessionId", "itemInSession"], "event_day")
+    handle = append_new_keys(table, str(tmp_path / "out"), ["sessionId", "itemInSession"], "event_day")
     handle(batch.limit(4), 0)
     handle(batch, 1)
     handle(batch, 1)  # replay after a failure before the commit
-    assert spark.read.parquet(target).count() == 10
+    assert spark.table(table).count() == 10
+    assert spark.table(table).where("batch_id = 0").count() == 4
 
 
-def test_songplay_stream_equals_batch_fact(spark, tmp_path):
+def test_songplay_stream_equals_batch_fact(spark, ws, tmp_path):
     land, target, ckpt = str(tmp_path / "land"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    table = ws.table("songplays")
     songs = spark.createDataFrame([("S1", 1, "Tune", "AR1", "Band", None, None, None, 0, 200.5)],
                                   schemas.SONG_CATALOG)
     for day, recs in days():
         write_day(land, day, recs)
-        streams.run_songplays(spark, land, songs, target, ckpt)
-    streams.run_songplays(spark, land, songs, target, ckpt)  # nothing new: nothing added
-    got = sorted(streams.read_songplays(spark, target).collect())
+        streams.run_songplays(spark, land, songs, table, target, ckpt)
+    streams.run_songplays(spark, land, songs, table, target, ckpt)  # nothing new: nothing added
+    got = sorted(streams.read_songplays(spark, table).collect())
     assert got == sorted(star.fact_songplays(all_rows(spark), songs).collect())
     assert len(got) == 9
 
