@@ -180,3 +180,16 @@ def test_raw_catalog_reader_keeps_empty_text(spark, tmp_path):
     (p / "c.csv").write_text(",".join(schemas.CATALOG_COLUMNS) + "\n" + "A" + "," * 13 + "\n")
     row = read_raw_catalog(spark, str(p)).first()
     assert row.asin == "A" and row.isbn10 == "" and row.scraped_at == ""
+
+
+def test_csv_zone_takes_expected_header_from_first_file(spark, tmp_path):
+    from zoneflow.sources.csv_zone import read_csv_zone
+    p = tmp_path / "zone"
+    (p / "b").mkdir(parents=True)
+    (p / "a.csv").write_text(",x,y\n0,1,2\n")
+    (p / "b" / "c.csv").write_text(",x,y\n0,3,4\n")
+    got = read_csv_zone(spark, str(p), index_column="row_index")
+    assert got.columns == ["row_index", "x", "y"] and got.count() == 2
+    (p / "b" / "d.csv").write_text(",y,x\n0,5,6\n")
+    with pytest.raises(Exception):
+        read_csv_zone(spark, str(p), index_column="row_index").collect()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import csv
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -33,16 +35,36 @@ def csv_read_options(multi_line: bool = True) -> dict[str, str]:
     }
 
 
-def read_csv_zone(spark: SparkSession, path: str | list[str], columns: list[str],
+def first_file_header(spark: SparkSession, path: str) -> list[str]:
+    """The header names of the first CSV file under ``path`` (by path order).
+
+    Only file names are listed (the binary-file source does not read content
+    unless asked), then one line of one file is read.
+    """
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+             .option("pathGlobFilter", "*.csv").load(path).select("path").orderBy("path").limit(1)
+             .collect())
+    if not files:
+        raise FileNotFoundError(f"no CSV file under {path}")
+    line = spark.read.text(files[0]["path"]).limit(1).collect()[0][0]
+    return next(csv.reader([line]))
+
+
+def read_csv_zone(spark: SparkSession, path: str | list[str], columns: list[str] | None = None,
                   index_column: str | None = None, multi_line: bool = True,
                   empty_as_text: bool = True) -> DataFrame:
     """Read every CSV file under ``path`` (nested folders included) as text.
 
-    ``columns`` are the expected header names, in order. If ``index_column``
-    is given, the first header name is expected to be empty and that column
-    is renamed to ``index_column``. Empty fields read as '' when
-    ``empty_as_text`` (a text zone has no NULLs).
+    ``columns`` are the expected header names, in order; by default they are
+    the header of the first file, so every other file must match it. If
+    ``index_column`` is given, the first header name is expected to be empty
+    and that column is renamed to ``index_column``. Empty fields read as ''
+    when ``empty_as_text`` (a text zone has no NULLs).
     """
+    if columns is None:
+        found = first_file_header(spark, path if isinstance(path, str) else path[0])
+        columns = [index_column if (index_column and i == 0 and not c) else c
+                   for i, c in enumerate(found)]
     header = [("" if (index_column and i == 0) else c) for i, c in enumerate(columns)]
     schema = T.StructType([T.StructField(c, T.StringType(), True) for c in header])
     reader = spark.read.schema(schema)
