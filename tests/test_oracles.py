@@ -9,7 +9,7 @@ import pytest
 from oracle import assert_same_bag
 from zoneflow.jobs import books as book_jobs
 from zoneflow.jobs import star as star_jobs
-from zoneflow.operators import books_sql, star_sql
+from zoneflow.operators import books_sql, listening_sql, star_sql
 
 CASES = {
     "lenient_cast": (book_jobs.lenient_cast, books_sql.LENIENT_CAST_SQL),
@@ -53,6 +53,7 @@ CASES = {
     "plays_by_location_level": (star_jobs.plays_by_location_level, star_sql.PLAYS_BY_LOCATION_LEVEL_SQL),
     "session_summary": (star_jobs.session_summary, star_sql.SESSION_SUMMARY_SQL),
     "row_counts": (star_jobs.row_counts, star_sql.ROW_COUNTS_SQL),
+    "weekly_artist_plays": (star_jobs.weekly_artist_plays, listening_sql.WEEKLY_ARTIST_PLAYS_SQL),
 }
 
 

@@ -119,3 +119,29 @@ def test_weeks_on_list_runs_brute_force(spark, data):
     got = {(r.list_id, r.isbn10): (r.editions, r.first_date, r.last_date, r.longest_run)
            for r in book_jobs.weeks_on_list(spark, data).collect()}
     assert got == exp
+
+
+def test_gap_sessions_brute_force(spark, data):
+    pe = _pd(data, "play_events")
+    pe = pe[(pe.page == "NextSong") & pe.userId.notna()].drop_duplicates(["sessionId", "itemInSession"])
+    pe = pe.sort_values(["userId", "ts", "sessionId", "itemInSession"])
+    exp = {}
+    for uid, g in pe.groupby("userId"):
+        n, start, prev, members = 0, None, None, []
+        rows = list(zip(g.ts, g.sessionId))
+        for ts, sid in rows + [(None, None)]:
+            if ts is None or prev is None or ts - prev > 30 * 60_000:
+                if members:
+                    exp[(int(uid), n)] = (int(np.trunc(start / 1000)), int(np.trunc(prev / 1000)),
+                                          len(members), len({m for m in members}))
+                if ts is None:
+                    break
+                n, start, members = n + 1, ts, []
+            members.append(sid)
+            prev = ts
+    epoch = pd.Timestamp("1970-01-01").to_pydatetime()
+    got = {(r.user_id, r.session_number): (int((r.session_start - epoch).total_seconds()),
+                                           int((r.session_end - epoch).total_seconds()),
+                                           r.plays, r.logged_sessions)
+           for r in star_jobs.gap_sessions(spark, data).collect()}
+    assert got == exp

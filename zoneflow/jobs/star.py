@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zoneflow import schemas
-from zoneflow.operators import play_stats, quality, star, user_agents
+from zoneflow.operators import listening, play_stats, quality, star, user_agents
 from zoneflow.plans import star as star_jobs
 from zoneflow.plans.workspace import Workspace
 from zoneflow.sources.tables import read_table
@@ -233,3 +233,13 @@ def approx_top_artists(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_agent_families(spark: SparkSession, data_dir: str) -> DataFrame:
     return user_agents.user_agent_families(_events(spark, data_dir))
+
+
+def weekly_artist_plays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plays per artist and week, with the change from the artist's previous week."""
+    return listening.weekly_artist_plays(_fact(spark, data_dir))
+
+
+def gap_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listening sessions split by 30 minutes without a play."""
+    return listening.gap_sessions(_events(spark, data_dir))
