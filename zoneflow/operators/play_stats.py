@@ -86,11 +86,15 @@ def user_level_changes(events: DataFrame) -> DataFrame:
 
 
 def session_summary(events: DataFrame) -> DataFrame:
-    """Per session: user, distinct events, plays, start, end and length in seconds."""
-    s = events.groupBy("sessionId").agg(
+    """Per session: user, distinct events, plays, start, end and length in seconds.
+
+    Events are de-duplicated first (copies are whole-row copies), so plain
+    counts with a map-side combine replace distinct counts.
+    """
+    s = unique_events(events, ["userId", "ts", "page"]).groupBy("sessionId").agg(
         F.min("userId").alias("user_id"),
-        F.countDistinct("itemInSession").alias("events"),
-        F.countDistinct(F.when(F.col("page") == "NextSong", F.col("itemInSession"))).alias("plays"),
+        F.count(F.lit(1)).alias("events"),
+        F.count_if(F.col("page") == "NextSong").alias("plays"),
         F.min("ts").alias("_first"), F.max("ts").alias("_last"))
     start, end = epoch_ms_to_timestamp("_first"), epoch_ms_to_timestamp("_last")
     return s.select(F.col("sessionId").alias("session_id"), "user_id",
