@@ -1,4 +1,4 @@
-"""Each query with reference SQL equals DuckDB's answer over the same tables."""
+"""Each query with oracle SQL equals DuckDB's answer over the same tables."""
 
 from __future__ import annotations
 
@@ -59,7 +59,7 @@ CASES = {
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_query_matches_reference_sql(spark, test_data_dir, scale, name):
+def test_query_matches_oracle_sql(spark, test_data_dir, scale, name):
     fn, sql = CASES[name]
     data = os.path.join(test_data_dir, scale)
     assert_same_bag(fn(spark, data), data, sql)

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the book-list queries, used as test oracles.
+"""Plain SQL (DuckDB dialect) for the book-list queries, used as test oracles.
 
 Each constant states in plain SQL what the DataFrame code in
 :mod:`zoneflow.operators.books`, :mod:`zoneflow.operators.catalog` and

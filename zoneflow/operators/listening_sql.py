@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the listening-pattern queries, used as test oracles."""
+"""Plain SQL (DuckDB dialect) for the listening-pattern queries, used as test oracles."""
 
 from zoneflow.operators.star_sql import FACT_SONGPLAYS_SQL
 
