@@ -193,3 +193,32 @@ def test_csv_zone_takes_expected_header_from_first_file(spark, tmp_path):
     (p / "b" / "d.csv").write_text(",y,x\n0,5,6\n")
     with pytest.raises(Exception):
         read_csv_zone(spark, str(p), index_column="row_index").collect()
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_archive_records_equal_python_unzip(spark, test_data_dir, scale):
+    import os
+    from collections import Counter
+
+    import pandas as pd
+
+    from zoneflow.jobs import books as book_queries
+
+    data = os.path.join(test_data_dir, scale)
+    archives = pd.read_parquet(os.path.join(data, "catalog_archives.parquet"))
+    expected = []
+    for archive_id, content in zip(archives.archive_id, archives.content):
+        try:
+            with zipfile.ZipFile(io.BytesIO(content)) as zf:
+                if zf.testzip() is not None:
+                    continue
+                for info in zf.infolist():
+                    if info.filename.lower().endswith(".csv"):
+                        records = list(csv.reader(io.StringIO(zf.read(info).decode("utf-8"), newline="")))
+                        expected += [(int(archive_id), info.filename,
+                                      *[r[i] if i < len(r) else None for i in range(14)])
+                                     for r in records[1:]]
+        except zipfile.BadZipFile:
+            continue
+    got = [tuple(r) for r in book_queries.ingest_catalog_archives(spark, data).collect()]
+    assert Counter(got) == Counter(expected) and expected
