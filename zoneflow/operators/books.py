@@ -112,6 +112,13 @@ def choose_fetch(docs: DataFrame, run_date: str | Column) -> DataFrame:
     return docs.join(F.broadcast(chosen), F.col("fetch_id") == F.col("_fetch"), "left_semi")
 
 
+def chosen_fetch_id(docs: DataFrame, run_date: str | Column) -> int | None:
+    """The fetch id a run processes, or None when no edition is due (one value)."""
+    row = select_edition(docs, run_date).agg(
+        F.max_by("fetch_id", F.struct("fetched_at", "fetch_id")).alias("_fetch")).first()
+    return None if row is None else row["_fetch"]
+
+
 def list_snapshot(docs: DataFrame) -> DataFrame:
     """The flat list snapshot of valid documents, text only, NULL as ''.
 

@@ -45,10 +45,12 @@ def run_ingest_lists(ws: Workspace, docs: DataFrame, run_date: str,
     snapshot_path = snapshot_path or ws.path("raw", "list-books", "snapshot")
     bad = books.invalid_documents(docs)
     bad.write.mode("append").parquet(ws.path("quarantine", "list-documents"))
-    snapshot = books.ingest_lists(docs, run_date)
-    if snapshot.isEmpty():
+    fetch_id = books.chosen_fetch_id(docs, run_date)
+    if fetch_id is None:
         raise NoEditionError(f"no edition on or after {run_date}")
-    # One edition is bounded by one document, so a single file is safe here.
+    # The chosen fetch is a literal, so the filter reaches the scan; one
+    # edition is bounded by one document, so a single file is safe here.
+    snapshot = books.list_snapshot(docs.where(F.col("fetch_id") == F.lit(fetch_id)))
     write_csv_snapshot(snapshot, snapshot_path, index_column="row_index", single_file=True)
     return snapshot_path
 

@@ -51,10 +51,13 @@ def shared_dir(spark: SparkSession) -> str:
 
     Returns a path (or URI) under which jobs create their own run folders.
     """
-    sc = spark.sparkContext
-    configured = sc.getConf().get("spark.checkpoint.dir", None)
+    try:
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+    except Exception:  # some session flavours hide core settings from spark.conf
+        configured = None
     if configured:
         return configured.rstrip("/")
+    sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
