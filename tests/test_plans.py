@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 import os
 
 import pytest
@@ -46,12 +48,16 @@ def test_backfill_equals_recomputing_every_week(spark, test_data_dir, tmp_path,
 
 
 def _plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    """The formatted physical plan, as ``explain`` prints it."""
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain(mode="formatted")
+    return out.getvalue()
 
 
 def test_dedup_limits_rows_before_the_shuffle(spark, sf001):
-    plan = _plan(book_jobs.dedup_by_isbn(spark, sf001))
-    assert plan.count("WindowGroupLimit") == 2
+    tree = _plan(book_jobs.dedup_by_isbn(spark, sf001)).split("\n\n")[0]
+    assert tree.count("WindowGroupLimit") == 2
 
 
 def test_no_cartesian_products_or_python_in_core_queries(spark, sf001):
@@ -64,12 +70,11 @@ def test_no_cartesian_products_or_python_in_core_queries(spark, sf001):
 
 
 def test_filters_and_columns_reach_the_scan(spark, sf001):
-    df = book_jobs.filter_budget(spark, sf001)
-    text = df._jdf.queryExecution().executedPlan().toString()
+    text = _plan(book_jobs.filter_budget(spark, sf001))
     assert "PushedFilters: [IsNotNull(isbn10), Not(EqualTo(isbn10,))]" in text
     assert "ReadSchema: struct<isbn10:string,final_price:string,reviews_count:string>" in text
 
 
 def test_order_by_rating_has_no_single_partition_window_over_rows(spark, sf001):
     plan = _plan(book_jobs.order_by_rating(spark, sf001))
-    assert "Window [row_number()" not in plan
+    assert "row_number()" not in plan
