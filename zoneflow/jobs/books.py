@@ -82,8 +82,8 @@ def write_csv_snapshot_roundtrip(spark: SparkSession, data_dir: str) -> DataFram
     ws = Workspace.create(spark, "write_csv_snapshot")
     target = ws.path("raw", "list-books", "snapshot")
     lists = _lists(spark, data_dir).select(*schemas.RAW_LIST_COLUMNS)
-    write_csv_snapshot(lists.limit(1), target)          # an older snapshot to replace
-    write_csv_snapshot(lists, target)
+    write_csv_snapshot(lists, target)   # the previous snapshot ...
+    write_csv_snapshot(lists, target)   # ... is replaced, not appended to
     return read_list_snapshots(spark, target)
 
 
