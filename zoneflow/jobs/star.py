@@ -24,7 +24,7 @@ def _fact(spark, data_dir) -> DataFrame:
     return star.fact_songplays(_events(spark, data_dir), _songs(spark, data_dir))
 
 
-def star_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+def _star_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """The five star tables, built (lazily) from the staged inputs."""
     events, songs = _events(spark, data_dir), _songs(spark, data_dir)
     return {"songplays": star.with_songplay_id(star.fact_songplays(events, songs)),
@@ -118,7 +118,7 @@ def quality_gate(spark: SparkSession, data_dir: str, tables: str = "songplays, u
     With ``raise_on_failure`` the report is enforced and a table with NULL
     keys raises; the report is returned either way.
     """
-    report = quality.quality_report(star_tables(spark, data_dir), tables)
+    report = quality.quality_report(_star_tables(spark, data_dir), tables)
     if raise_on_failure:
         quality.enforce(report)
     return report
@@ -126,16 +126,16 @@ def quality_gate(spark: SparkSession, data_dir: str, tables: str = "songplays, u
 
 def null_key_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows with a missing key in each star table."""
-    return quality.quality_report(star_tables(spark, data_dir)).select("table_name", "null_rows")
+    return quality.quality_report(_star_tables(spark, data_dir)).select("table_name", "null_rows")
 
 
 def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows in each star table."""
-    return quality.quality_report(star_tables(spark, data_dir)).select("table_name", "row_count")
+    return quality.quality_report(_star_tables(spark, data_dir)).select("table_name", "row_count")
 
 
 def _table_check(spark: SparkSession, data_dir: str, table: str, column: str) -> DataFrame:
-    report = quality.table_report(table, star_tables(spark, data_dir)[table])
+    report = quality.table_report(table, _star_tables(spark, data_dir)[table])
     return report.select(F.col(column).alias("count"))
 
 
