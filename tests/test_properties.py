@@ -60,8 +60,12 @@ def test_lenient_numbers_match_python(spark, values):
     assert _apply(spark, values, leading_token) == [py_token(v) for v in values]
 
 
+# Milliseconds within years 1-9999, the range Python datetimes can hold.
+MS_RANGE = st.integers(-62_135_596_800_000 + 1000, 253_402_300_799_000)
+
+
 @SETTINGS
-@given(values=st.lists(st.one_of(st.integers(-(10 ** 14), 10 ** 14), st.none()), min_size=1, max_size=40))
+@given(values=st.lists(st.one_of(MS_RANGE, st.none()), min_size=1, max_size=40))
 def test_epoch_truncates_like_python(spark, values):
     epoch = dt.datetime(1970, 1, 1)
     expected = [None if v is None else epoch + dt.timedelta(seconds=math.trunc(v / 1000)) for v in values]
