@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-import math
 import re
 
 import numpy as np
@@ -68,5 +67,6 @@ MS_RANGE = st.integers(-62_135_596_800_000 + 1000, 253_402_300_799_000)
 @given(values=st.lists(st.one_of(MS_RANGE, st.none()), min_size=1, max_size=40))
 def test_epoch_truncates_like_python(spark, values):
     epoch = dt.datetime(1970, 1, 1)
-    expected = [None if v is None else epoch + dt.timedelta(seconds=math.trunc(v / 1000)) for v in values]
+    expected = [None if v is None else epoch + dt.timedelta(seconds=(abs(v) // 1000) * (1 if v >= 0 else -1))
+                for v in values]
     assert _apply(spark, values, epoch_ms_to_timestamp, "bigint") == expected
