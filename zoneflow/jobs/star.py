@@ -55,18 +55,22 @@ def fact_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dim_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct user profiles and levels seen in plays."""
     return star.dim_users(_events(spark, data_dir))
 
 
 def dim_songs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct songs from the staged song metadata."""
     return star.dim_songs(_songs(spark, data_dir))
 
 
 def dim_artists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct artists from the staged song metadata."""
     return star.dim_artists(_songs(spark, data_dir))
 
 
 def dim_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct play times with their calendar parts."""
     return star.dim_time(_events(spark, data_dir))
 
 
@@ -145,18 +149,22 @@ def nulls_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def nulls_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users rows with a NULL user_id (one count)."""
     return _table_check(spark, data_dir, "users", "null_rows")
 
 
 def nulls_songs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Songs rows with a NULL song_id (one count)."""
     return _table_check(spark, data_dir, "songs", "null_rows")
 
 
 def nulls_artists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Artists rows with a NULL artist_id (one count)."""
     return _table_check(spark, data_dir, "artists", "null_rows")
 
 
 def nulls_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Time rows with a NULL start_time (one count)."""
     return _table_check(spark, data_dir, "time", "null_rows")
 
 
@@ -166,72 +174,89 @@ def count_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def count_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of the users dimension (one count)."""
     return _table_check(spark, data_dir, "users", "row_count")
 
 
 def count_songs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of the songs dimension (one count)."""
     return _table_check(spark, data_dir, "songs", "row_count")
 
 
 def count_artists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of the artists dimension (one count)."""
     return _table_check(spark, data_dir, "artists", "row_count")
 
 
 def count_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of the time dimension (one count)."""
     return _table_check(spark, data_dir, "time", "row_count")
 
 
 # ------------------------------------------------------------ statistics
 
 def plays_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact rows per hour of day and level."""
     return play_stats.plays_per_hour(_fact(spark, data_dir))
 
 
 def top_songs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most played songs with their titles."""
     return play_stats.top_songs(_fact(spark, data_dir), _songs(spark, data_dir))
 
 
 def top_artists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most played artists with their names."""
     return play_stats.top_artists(_fact(spark, data_dir), _songs(spark, data_dir))
 
 
 def user_level_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users who moved between free and paid, with their changes."""
     return play_stats.user_level_changes(_events(spark, data_dir))
 
 
 def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per logged session: user, events, plays, start, end and length."""
     return play_stats.session_summary(_events(spark, data_dir))
 
 
 def daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct listening users per day and level."""
     return play_stats.daily_active_users(_events(spark, data_dir))
 
 
 def unmatched_plays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day: plays, those matching a song, and the rest."""
     return play_stats.unmatched_plays(_events(spark, data_dir), _songs(spark, data_dir))
 
 
 def late_events_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landed log file: rows from before its own day and how late."""
     return play_stats.late_events_report(_events(spark, data_dir))
 
 
 def duplicate_events_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events logged more than once, with their copies."""
     return play_stats.duplicate_events_report(_events(spark, data_dir))
 
 
 def plays_by_location_level(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact rows and distinct listeners per location and level."""
     return play_stats.plays_by_location_level(_fact(spark, data_dir))
 
 
 def approx_distinct_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct listeners per day (HyperLogLog++)."""
     return play_stats.approx_distinct_listeners(_events(spark, data_dir))
 
 
 def approx_top_artists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Heavy-hitter artists with estimated plays (frequent-items sketch)."""
     return play_stats.approx_top_artists(_events(spark, data_dir))
 
 
 def user_agent_families(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plays and listeners per browser, operating system and device."""
     return user_agents.user_agent_families(_events(spark, data_dir))
 
 
