@@ -145,3 +145,33 @@ def test_gap_sessions_brute_force(spark, data):
                                            r.plays, r.logged_sessions)
            for r in star_jobs.gap_sessions(spark, data).collect()}
     assert got == exp
+
+
+def test_rank_moves_brute_force(spark, data):
+    ed = _pd(data, "list_editions")
+    ed = ed[ed.results.map(lambda r: r is not None and r["published_date"] is not None
+                           and r["lists"] is not None)]
+    ed = ed.assign(d=ed.results.map(lambda r: r["published_date"]))
+    ed = ed.sort_values(["fetched_at", "fetch_id"]).groupby("d").tail(1)
+    ranks = {}
+    for d, res in zip(ed.d, ed.results):
+        for lst in res["lists"]:
+            for b in (lst["books"] if lst["books"] is not None else []):
+                isbn = b["primary_isbn10"]
+                if isbn is None or isbn == "":
+                    continue
+                key = (str(lst["list_id"]), d, isbn)
+                ranks[key] = min(ranks.get(key, b["rank"]), b["rank"])
+    dates_by_list = {}
+    for lid, d, _ in ranks:
+        dates_by_list.setdefault(lid, set()).add(d)
+    exp = {}
+    for (lid, d, isbn), r in ranks.items():
+        earlier = sorted(x for x in dates_by_list[lid] if x < d)
+        prev = earlier[-1] if earlier else None
+        pr = ranks.get((lid, prev, isbn)) if prev else None
+        exp[(lid, d, isbn)] = (r, prev, pr, None if pr is None else pr - r)
+    got = {(str(r.list_id), r.published_date.isoformat(), r.isbn10):
+           (r.rank, r.previous_date.isoformat() if r.previous_date else None, r.previous_rank, r.move)
+           for r in book_jobs.list_rank_moves(spark, data).collect()}
+    assert got == exp and exp

@@ -299,3 +299,8 @@ def zone_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     cleaned = materialize(_cleaned(spark, data_dir))
     return list_stats.zone_row_counts(_lists(spark, data_dir), cleaned,
                                       books.cleaned_to_curated(cleaned))
+
+
+def list_rank_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank of each book on each list per edition, and its move since the previous edition."""
+    return list_stats.rank_moves(_editions(spark, data_dir))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from zoneflow.functions.parsing import lenient_date
+from zoneflow.operators.books import valid_documents
 
 
 def _nonempty_isbn(df: DataFrame) -> DataFrame:
@@ -143,3 +144,31 @@ def zone_row_counts(lists: DataFrame, cleaned: DataFrame, curated: DataFrame) ->
     return out.select("published_date", F.col("raw_rows").cast("bigint"),
                       *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
                         for c in ["cleaned_rows", "curated_rows"]])
+
+
+def rank_moves(docs: DataFrame) -> DataFrame:
+    """Per list, edition and ISBN: its rank, the rank at the list's previous edition
+    and the move between them (positive = climbed; NULL for a new entry).
+
+    Each edition is read from its latest fetch (then highest fetch_id); an ISBN
+    listed twice on one list takes its best rank. Empty and NULL ISBNs are left out.
+    """
+    valid = valid_documents(docs).withColumn(
+        "d", lenient_date(F.col("results.published_date"))).where(F.col("d").isNotNull())
+    w = Window.partitionBy("d").orderBy(F.col("fetched_at").desc_nulls_last(), F.col("fetch_id").desc())
+    latest = valid.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
+    entries = (latest.select("d", F.explode("results.lists").alias("l"))
+               .select("d", F.col("l.list_id").alias("list_id"), F.explode("l.books").alias("b"))
+               .select("d", "list_id", F.col("b.primary_isbn10").alias("isbn10"),
+                       F.col("b.rank").alias("rank"))
+               .where(F.col("isbn10") != "")
+               .groupBy("list_id", "d", "isbn10").agg(F.min("rank").alias("rank")))
+    editions = entries.select("list_id", "d").distinct()
+    steps = editions.withColumn("previous_date", F.lag("d").over(Window.partitionBy("list_id").orderBy("d")))
+    current = entries.join(steps, ["list_id", "d"])
+    before = entries.select("list_id", F.col("d").alias("previous_date"), "isbn10",
+                            F.col("rank").alias("previous_rank"))
+    moved = current.join(before, ["list_id", "previous_date", "isbn10"], "left")
+    return moved.select("list_id", F.col("d").alias("published_date"), "isbn10", "rank",
+                        "previous_date", "previous_rank",
+                        (F.col("previous_rank") - F.col("rank")).alias("move"))
