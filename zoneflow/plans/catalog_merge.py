@@ -29,7 +29,12 @@ def asin_bucket(buckets: int = BUCKETS):
 
 def run_upsert_catalog(ws: Workspace, table: str, records: DataFrame,
                        buckets: int = BUCKETS) -> None:
-    """Update ``table`` in place with ``records`` (the 14 catalogue columns)."""
+    """Update ``table`` in place with ``records`` (the 14 catalogue columns).
+
+    ``buckets`` fixes the table's layout when it is first created: choose it
+    so that one bucket holds about a gigabyte, since a merge rewrites every
+    bucket its records touch.
+    """
     spark = ws.spark
     path = ws.path("current-catalog")
     staged = ws.path("staging", f"catalog-merge-{uuid.uuid4().hex[:12]}")
