@@ -185,3 +185,28 @@ def test_weekly_pick_without_due_edition_has_no_row(spark, ws):
     cat = catalog_df(spark, [])
     archives = spark.createDataFrame([], "archive_id bigint, file_name string, content binary")
     assert book_jobs.run_weekly_pick(ws, docs, lists, cat, archives, "2024-01-01").count() == 0
+
+
+def test_hot_isbn_with_a_third_of_rows(spark):
+    # Made-up rows: one ISBN carries a third of all list rows and two catalogue offers.
+    n = 30000
+    lst = spark.range(n).select(
+        F.when(F.col("id") % 3 == 0, F.lit("000000001X"))
+        .otherwise(F.format_string("%010d", F.col("id"))).alias("isbn10"),
+        (F.col("id") % 40).cast("string").alias("list_id"),
+        F.format_string("2023-%02d-01", (F.col("id") % 12 + 1).cast("int")).alias("published_date"),
+        F.col("id").cast("string").alias("row_index"))
+    for c in ["list_name", "list_updated", "title", "author", "description", "url"]:
+        lst = lst.withColumn(c, F.lit(c))
+    cat = catalog_df(spark, [{"isbn10": "000000001X", "final_price": "5.00", "reviews_count": "20000",
+                              "rating": "4.5 out of 5 stars"},
+                             {"isbn10": "000000001X", "final_price": "6.00", "reviews_count": "20000",
+                              "rating": "4.9 out of 5 stars"},
+                             {"isbn10": "0000000001", "final_price": "7.00", "reviews_count": "9"}])
+    cleaned = books.raw_to_cleaned(cat, lst)
+    assert cleaned.count() == 2 * (n // 3) + 1
+    hot = books.dedup_by_isbn(cleaned).where(F.col("isbn10") == "000000001X").collect()
+    assert len(hot) == 1
+    # Hot rows fall in months 1, 4, 7 and 10; their list ids in October are 1, 5, 9, ..., 37.
+    assert hot[0].published_date == dt.date(2023, 10, 1) and hot[0].final_price == 5.0
+    assert hot[0].list_id == "1"  # smallest list_id text among the newest, cheapest rows
