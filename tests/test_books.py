@@ -210,3 +210,27 @@ def test_hot_isbn_with_a_third_of_rows(spark):
     # Hot rows fall in months 1, 4, 7 and 10; their list ids in October are 1, 5, 9, ..., 37.
     assert hot[0].published_date == dt.date(2023, 10, 1) and hot[0].final_price == 5.0
     assert hot[0].list_id == "1"  # smallest list_id text among the newest, cheapest rows
+
+
+def test_sample_edition_golden_values(spark):
+    # Ten rows of one published edition: isbn, list_id, price, reviews, rating, description.
+    sample = [("074324754X", "4", "13.15", "16213", "4.6", "d"),
+              ("125030170X", "17", "13.32", "92537", "4.5", "d"),
+              ("1501110365", "17", "9.47", "45404", "4.7", "d"),
+              ("1501161938", "17", "9.42", "39573", "4.6", "d"),
+              ("1250144051", "10015", "4.41", "10216", "4.7", "d"),
+              ("0547577311", "10015", "7.64", "13442", "4.8", "d"),
+              ("0374533555", "4", "11.29", "22138", "4.6", "a longer description"),
+              ("0385376715", "7", "8.55", "18752", "4.9", "d"),
+              ("0374533555", "532", "11.29", "22138", "4.6", ""),
+              ("1538724731", "17", "13.08", "42924", "4.6", "d")]
+    cleaned = _cleaned(spark, [(i, "2023-10-01", p, r, rt, desc, lid)
+                               for i, lid, p, r, rt, desc in sample])
+    assert books.dedup_by_isbn(cleaned).count() == 9
+    assert books.dedup_by_isbn(cleaned).where("isbn10 = '0374533555'").first().list_id == "4"
+    curated = books.cleaned_to_curated(cleaned)
+    got = {r.isbn10: (r.rating2, r.final_price, r.reviews_count) for r in curated.collect()}
+    assert got == {"1501110365": (4.699999809265137, 9.470000267028809, 45404),
+                   "1501161938": (4.599999904632568, 9.420000076293945, 39573),
+                   "0385376715": (4.900000095367432, 8.550000190734863, 18752)}
+    assert books.pick_best_book(curated).first().isbn10 == "0385376715"
