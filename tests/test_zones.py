@@ -222,3 +222,17 @@ def test_archive_records_equal_python_unzip(spark, test_data_dir, scale):
             continue
     got = [tuple(r) for r in book_queries.ingest_catalog_archives(spark, data).collect()]
     assert Counter(got) == Counter(expected) and expected
+
+
+def test_archives_landed_as_files(spark, ws, tmp_path):
+    from zoneflow.sources.archives import read_binary_archives
+    folder = tmp_path / "drops" / "2024"
+    folder.mkdir(parents=True)
+    header = ",".join(schemas.CATALOG_COLUMNS) + "\n"
+    (folder / "drop-1.zip").write_bytes(_zip({"a.csv": (header + "A1" + "," * 13 + "\n").encode()}))
+    (folder / "notes.txt").write_text("not an archive")
+    archives = read_binary_archives(spark, str(tmp_path / "drops"))
+    assert [r.file_name for r in archives.collect()] == ["drop-1.zip"]
+    records, quarantine = book_jobs.run_ingest_catalog_archives(ws, archives)
+    assert [(r.member, r.asin) for r in records.collect()] == [("a.csv", "A1")]
+    assert quarantine.count() == 0
