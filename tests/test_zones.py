@@ -236,3 +236,11 @@ def test_archives_landed_as_files(spark, ws, tmp_path):
     records, quarantine = book_jobs.run_ingest_catalog_archives(ws, archives)
     assert [(r.member, r.asin) for r in records.collect()] == [("a.csv", "A1")]
     assert quarantine.count() == 0
+
+
+def test_landed_members_keep_negative_archive_ids(spark, ws):
+    good = _zip({"a.csv": (",".join(schemas.CATALOG_COLUMNS) + "\nA1" + "," * 13 + "\n").encode()})
+    archives = spark.createDataFrame([(-42, "neg.zip", bytearray(good))],
+                                     "archive_id bigint, file_name string, content binary")
+    records, _ = book_jobs.run_ingest_catalog_archives(ws, archives)
+    assert [(r.archive_id, r.member, r.asin) for r in records.collect()] == [(-42, "a.csv", "A1")]

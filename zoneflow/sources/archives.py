@@ -95,14 +95,15 @@ def read_landed_catalog(spark: SparkSession, zone: str) -> DataFrame:
     """Read the landed members: archive_id, member, then the 14 catalogue columns."""
     df = read_csv_zone(spark, zone, schemas.CATALOG_COLUMNS)
     path = F.col("_metadata.file_path")
-    archive_id = F.regexp_extract(path, r"/([0-9]+)/m-([0-9a-f]*)\.csv$", 1).cast("bigint")
-    member = F.decode(F.unhex(F.regexp_extract(path, r"/([0-9]+)/m-([0-9a-f]*)\.csv$", 2)), "UTF-8")
+    landed = r"/(-?[0-9]+)/m-([0-9a-f]*)\.csv$"  # <archive_id>/m-<hex of member name>.csv
+    archive_id = F.regexp_extract(path, landed, 1).try_cast("bigint")
+    member = F.decode(F.unhex(F.regexp_extract(path, landed, 2)), "UTF-8")
     return df.select(archive_id.alias("archive_id"), member.alias("member"),
                      *schemas.CATALOG_COLUMNS)
 
 
 def read_binary_archives(spark: SparkSession, path: str, glob: str = "*.zip") -> DataFrame:
-    """Archives landed as files: archive_id from the digits in the name, or a hash."""
+    """Archives landed as files; archive_id is a 64-bit hash of the file path (may be negative)."""
     df = spark.read.format("binaryFile").option("pathGlobFilter", glob) \
         .option("recursiveFileLookup", "true").load(path)
     name = F.regexp_extract(F.col("path"), r"([^/]+)$", 1)
