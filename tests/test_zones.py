@@ -162,11 +162,12 @@ def test_list_overview_quarantines_bad_documents(spark, tmp_path):
     (land / "101.json").write_text(json.dumps(good, indent=2))
     (land / "102.json").write_text(json.dumps({"status": "ERROR"}))
     (land / "103.json").write_text(json.dumps({"results": {"lists": []}}))
+    (land / "104.json").write_text("<html>gateway timeout</html>")  # made up: a broken fetch
     quarantine = str(tmp_path / "bad")
     got = read_list_overview(spark, str(land), quarantine).collect()
     assert [r.fetch_id for r in got] == [101]
     assert got[0].lists[0].books[0].author is None
-    assert sorted(r.fetch_id for r in spark.read.parquet(quarantine).collect()) == [102, 103]
+    assert sorted(r.fetch_id for r in spark.read.parquet(quarantine).collect()) == [102, 103, 104]
     flat = books.flatten_lists(spark.createDataFrame(
         [(101, None, None, (got[0].published_date, got[0].lists))],
         "fetch_id bigint, fetched_at timestamp_ntz, request_date string, results "
