@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from zoneflow import schemas
 from zoneflow.operators import books
 from zoneflow.plans.workspace import Workspace
+from zoneflow.session import session_conf
 from zoneflow.sinks.csv_snapshot import write_csv_snapshot
 from zoneflow.sinks.zones import REPLACE_ALL, REPLACE_PARTITIONS, sync_catalog
 from zoneflow.sources.archives import land_archives, read_landed_catalog
@@ -65,7 +66,9 @@ def run_ingest_catalog_archives(ws: Workspace, archives: DataFrame,
     """
     zone = zone or ws.path("raw", "catalog-archives")
     report_path = ws.path("raw", "catalog-archives-report")
-    land_archives(archives, zone).write.mode("overwrite").parquet(report_path)
+    # One archive per Arrow batch: a Python worker holds one archive at a time.
+    with session_conf(ws.spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "1"}):
+        land_archives(archives, zone).write.mode("overwrite").parquet(report_path)
     report = ws.spark.read.parquet(report_path)
     quarantine = report.where(F.col("error").isNotNull()).select("archive_id", "file_name", "error")
     quarantine.write.mode("overwrite").parquet(ws.path("quarantine", "catalog-archives"))

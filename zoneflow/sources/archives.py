@@ -82,7 +82,9 @@ def land_archives(archives: DataFrame, zone: str) -> DataFrame:
 
     ``archives`` has ``archive_id``, ``file_name`` and ``content`` (the zip
     bytes), for example the output of ``spark.read.format("binaryFile")``
-    with an id and name added. Run it once (an action) before reading the zone.
+    with an id and name added. Run it once (an action) before reading the zone,
+    with ``spark.sql.execution.arrow.maxRecordsPerBatch`` set to 1 so that a
+    Python worker holds one archive at a time (the ingest job does this).
     """
     zone = zone.rstrip("/")
     # No shuffle: the scan's own splits decide which task unpacks which
