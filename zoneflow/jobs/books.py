@@ -235,15 +235,16 @@ def upsert_catalog_offers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_bad_catalog_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write unusable catalogue rows apart from the usable ones; return the former."""
+    """Write unusable catalogue rows apart from the usable ones; return the former.
+
+    The flags are cheap column expressions, so each output is one pass over
+    the catalogue rather than a staged copy split twice.
+    """
     ws = Workspace.create(spark, "quarantine_bad_catalog_rows")
-    flagged = catalog.problem_flags(_catalog(spark, data_dir))
-    flagged.write.mode("overwrite").parquet(ws.path("staging", "catalog-flags"))
-    staged = spark.read.parquet(ws.path("staging", "catalog-flags"))
-    staged.where(~catalog.any_problem()).select(*schemas.CATALOG_COLUMNS) \
-        .write.mode("overwrite").parquet(ws.path("raw", "catalog-usable"))
-    staged.where(catalog.any_problem()).select("asin", "isbn10", *catalog.FLAG_COLUMNS) \
-        .write.mode("overwrite").parquet(ws.path("quarantine", "catalog-rows"))
+    raw = _catalog(spark, data_dir)
+    catalog.usable_rows(raw).write.mode("overwrite").parquet(ws.path("raw", "catalog-usable"))
+    catalog.quarantine_bad_rows(raw).write.mode("overwrite").parquet(
+        ws.path("quarantine", "catalog-rows"))
     return spark.read.parquet(ws.path("quarantine", "catalog-rows"))
 
 

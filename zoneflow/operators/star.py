@@ -21,10 +21,6 @@ def filter_next_song(events: DataFrame) -> DataFrame:
     return events.where(F.col("page") == F.lit(PLAY_PAGE))
 
 
-def with_start_time(events: DataFrame) -> DataFrame:
-    return events.withColumn("start_time", epoch_ms_to_timestamp("ts"))
-
-
 def event_times(events: DataFrame) -> DataFrame:
     """Every event's epoch milliseconds and whole-second start time."""
     return events.select("ts", epoch_ms_to_timestamp("ts").alias("start_time"))

@@ -18,6 +18,7 @@ from zoneflow.sinks.csv_snapshot import write_csv_snapshot
 from zoneflow.sinks.zones import REPLACE_ALL, REPLACE_PARTITIONS, sync_catalog
 from zoneflow.sources.archives import land_archives, read_landed_catalog
 from zoneflow.sources.csv_zone import read_list_snapshots
+from zoneflow.sources.tables import read_catalog_table
 
 CLEANED_TABLE = "list_books_cleaned"
 CURATED_TABLE = "list_books_curated"
@@ -103,7 +104,8 @@ def run_cleaned_to_curated(ws: Workspace, cleaned_table: str | None = None,
     cleaned_table = cleaned_table or ws.table(CLEANED_TABLE)
     table = table or ws.table(CURATED_TABLE)
     path = path or ws.path("curated")
-    curated = books.cleaned_to_curated(ws.spark.table(cleaned_table), max_price, min_reviews)
+    curated = books.cleaned_to_curated(read_catalog_table(ws.spark, cleaned_table), max_price,
+                                       min_reviews)
     sync_catalog(ws.spark, curated, table, path, ["published_date"], mode=REPLACE_ALL)
     return table
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 import csv
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from zoneflow import schemas
@@ -85,8 +84,3 @@ def read_list_snapshots(spark: SparkSession, path: str | list[str], multi_line:
 def read_raw_catalog(spark: SparkSession, path: str | list[str], multi_line: bool = True) -> DataFrame:
     """The raw retail catalogue: fourteen text columns."""
     return read_csv_zone(spark, path, schemas.CATALOG_COLUMNS, multi_line=multi_line)
-
-
-def with_source_file(df: DataFrame) -> DataFrame:
-    """Add the path of the file each row came from."""
-    return df.withColumn("_source_file", F.col("_metadata.file_path"))
