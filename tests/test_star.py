@@ -153,3 +153,15 @@ def test_backfill_resumes_after_a_stop(spark, ws, tmp_path):
     assert spark.table(table).count() == 2
     star_jobs.backfill_songplays_by_day(ws, str(land), sg, days)  # resumes with the third day
     assert spark.table(table).count() == 3
+
+
+def test_stage_copy_reads_parquet_and_csv(spark, ws, tmp_path):
+    ev = events_df(spark, [play(1000 * i, item=i, level=lv) for i, lv in enumerate(["free", "paid", "free"])])
+    ev.write.parquet(str(tmp_path / "pq"))
+    ev.write.option("header", "true").csv(str(tmp_path / "csv"))
+    star_jobs.stage_copy(ws, ws.table("from_parquet"), str(tmp_path / "pq"), schemas.PLAY_EVENTS, "parquet")
+    star_jobs.stage_copy(ws, ws.table("from_csv"), str(tmp_path / "csv"), schemas.PLAY_EVENTS, "csv",
+                         {"header": "true"})
+    expected = sorted(ev.collect())
+    assert sorted(spark.table(ws.table("from_parquet")).collect()) == expected
+    assert sorted(spark.table(ws.table("from_csv")).collect()) == expected
