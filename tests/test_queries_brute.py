@@ -145,3 +145,31 @@ def test_gate_null_counts(spark, data):
     assert report["users"].null_rows == int(users.userId.isna().sum())
     assert report["users"].passed == (users.userId.isna().sum() == 0)
     assert report["songs"].null_rows == 0 and report["time"].null_rows == 0
+
+
+def test_price_changes_brute_force(spark, data):
+    num = re.compile(r"[+-]?[0-9]+(\.[0-9]+)?")
+
+    def price(v):
+        t = None if v is None else v.strip(" \t\n\r\f\x0b")
+        return float(np.float32(t)) if t is not None and num.fullmatch(t) else None
+
+    records = pd.concat([
+        _pd(data, "retail_catalog")[schemas.CATALOG_COLUMNS],
+        book_jobs.ingest_catalog_archives(spark, data).toPandas()[schemas.CATALOG_COLUMNS]])
+    states = {}
+    for r in records.itertuples(index=False):
+        p = price(r.final_price)
+        if r.asin is None or r.scraped_at is None or p is None:
+            continue
+        key = (r.asin, r.scraped_at, p)
+        states[key] = min(states.get(key, r.isbn10), r.isbn10, key=lambda v: (v is None, v or ""))
+    expected = []
+    for asin in {k[0] for k in states}:
+        prev = None
+        for (_, scraped, p) in sorted(k for k in states if k[0] == asin):
+            if prev is None or prev != p:
+                expected.append((asin, states[(asin, scraped, p)], scraped, p, prev))
+            prev = p
+    got = [tuple(r) for r in book_jobs.price_changes(spark, data).collect()]
+    assert _bag(got) == _bag(expected) and expected

@@ -305,3 +305,12 @@ def zone_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def list_rank_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank of each book on each list per edition, and its move since the previous edition."""
     return list_stats.rank_moves(_editions(spark, data_dir))
+
+
+def price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Price changes of each listing over scrape time, across the catalogue and its drops."""
+    ws = Workspace.create(spark, "price_changes")
+    records, _ = book_jobs.run_ingest_catalog_archives(ws, _archives(spark, data_dir))
+    landed = _catalog(spark, data_dir).select(*schemas.CATALOG_COLUMNS).unionByName(
+        records.select(*schemas.CATALOG_COLUMNS))
+    return catalog.price_changes(landed)

@@ -109,3 +109,35 @@ def latest_by_asin(records: DataFrame) -> DataFrame:
     w = Window.partitionBy("asin").orderBy(*order)
     return (records.where(F.col("asin").isNotNull())
             .withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn"))
+
+
+def price_changes(records: DataFrame) -> DataFrame:
+    """Price changes of each listing over scrape time.
+
+    ``records`` are landed catalogue records (the 14 columns). For every
+    listing (non-NULL asin) the distinct (scraped_at, price) states are ordered
+    by scraped_at (ISO text), and each state whose parsed price differs from the
+    listing's previous state is reported: asin, isbn10, scraped_at, price,
+    previous_price (NULL for the first state). States without a scrape time
+    or a parseable price are left out.
+
+    A listing scraped very often is not ordered in one task: states are
+    grouped in (asin, scrape day) chunks, compared inside each chunk, and each
+    chunk's first state is compared with the previous chunk's last state.
+    """
+    states = (records.where(F.col("asin").isNotNull() & F.col("scraped_at").isNotNull())
+              .select("asin", "isbn10", "scraped_at", lenient_float("final_price").alias("price"))
+              .where(F.col("price").isNotNull())
+              .groupBy("asin", "scraped_at", "price").agg(F.min("isbn10").alias("isbn10"))
+              .withColumn("_chunk", F.substring("scraped_at", 1, 10)))
+    w = Window.partitionBy("asin", "_chunk").orderBy("scraped_at", "price")
+    rows = states.withColumn("_prev", F.lag("price").over(w))
+    chunks = rows.groupBy("asin", "_chunk").agg(
+        F.max_by("price", F.struct("scraped_at", "price")).alias("_last"))
+    wc = Window.partitionBy("asin").orderBy("_chunk")
+    chunks = chunks.withColumn("_before", F.lag("_last").over(wc)).select("asin", "_chunk", "_before")
+    joined = rows.join(chunks, ["asin", "_chunk"])
+    previous = F.when(F.col("_prev").isNull(), F.col("_before")).otherwise(F.col("_prev"))
+    out = joined.withColumn("previous_price", previous)
+    return (out.where(F.col("previous_price").isNull() | (F.col("previous_price") != F.col("price")))
+            .select("asin", "isbn10", "scraped_at", "price", "previous_price"))
