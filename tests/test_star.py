@@ -165,3 +165,20 @@ def test_stage_copy_reads_parquet_and_csv(spark, ws, tmp_path):
     expected = sorted(ev.collect())
     assert sorted(spark.table(ws.table("from_parquet")).collect()) == expected
     assert sorted(spark.table(ws.table("from_csv")).collect()) == expected
+
+
+def test_star_schema_job_rerun_gives_same_tables(spark, ws, tmp_path):
+    events = tmp_path / "log_data"
+    songs = tmp_path / "song_data" / "A"
+    events.mkdir()
+    songs.mkdir(parents=True)
+    (events / "e.json").write_text("\n".join(json.dumps(play(1000 * i, item=i, level=lv))
+                                             for i, lv in enumerate(["free", "paid", "free"])))
+    (songs / "s1.json").write_text(json.dumps(song("S1")))
+    (songs / "s2.json").write_text(json.dumps(song("S2", duration=99.0)))
+    first = {r.table_name: r.row_count for r in
+             star_jobs.load_star_schema(ws, str(events), str(tmp_path / "song_data")).collect()}
+    again = {r.table_name: r.row_count for r in
+             star_jobs.load_star_schema(ws, str(events), str(tmp_path / "song_data")).collect()}
+    assert first == again == {"songplays": 3, "users": 2, "songs": 2, "artists": 1, "time": 3}
+    assert spark.table(ws.table("staging_events")).count() == 3
