@@ -11,7 +11,7 @@ from zoneflow import schemas
 from zoneflow.operators import star
 from zoneflow.streaming import events as streams
 from zoneflow.streaming import lists as list_streams
-from zoneflow.streaming.sinks import append_new_keys
+from zoneflow.streaming.sinks import append_new_keys, read_table_fresh
 
 DAY = 86_400_000
 T0 = 1704067200000  # 2024-01-01 00:00:00 UTC
@@ -62,12 +62,13 @@ def test_dedup_stream_delivers_each_event_once_across_restarts(spark, ws, tmp_pa
 def test_replayed_batch_writes_nothing_twice(spark, ws, tmp_path):
     table = ws.table("events")
     batch = all_rows(spark).withColumn("event_day", F.to_date(F.timestamp_seconds(F.col("ts") / 1000)))
-    handle = append_new_keys(table, str(tmp_path / "out"), ["sessionId", "itemInSession"], "event_day")
+    handle = append_new_keys(table, str(tmp_path / "out"), ["sessionId", "itemInSession"], "event_day",
+                             copies_are_whole_rows=False)
     handle(batch.limit(4), 0)
     handle(batch, 1)
     handle(batch, 1)  # replay after a failure before the commit
-    assert spark.table(table).count() == 10
-    assert spark.table(table).where("batch_id = 0").count() == 4
+    assert read_table_fresh(spark, table).count() == 10
+    assert read_table_fresh(spark, table).where("batch_id = 0").count() == 4
 
 
 def test_songplay_stream_equals_batch_fact(spark, ws, tmp_path):
@@ -121,3 +122,34 @@ def test_incremental_lists_process_each_file_once(spark, tmp_path):
     assert sorted(r.title for r in got) == ["FIRST", "FIRST"]
     assert got[0].list_id == "3" and got[0].author == "" and got[0].final_price == 9.5
     assert [r.fetch_id for r in spark.read.parquet(str(tmp_path / "bad")).collect()] == [1002]
+
+
+def test_crash_after_write_then_restart_writes_once(spark, ws, tmp_path):
+    land, target, ckpt = str(tmp_path / "land"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    table = ws.table("events")
+    for day, recs in days():
+        write_day(land, day, recs)
+    sink = append_new_keys(table, target, ["sessionId", "itemInSession"], "event_day",
+                           copies_are_whole_rows=False)
+    calls = []
+
+    def crash_once(batch, batch_id):
+        sink(batch, batch_id)
+        calls.append(batch_id)
+        if len(calls) == 1:
+            raise RuntimeError("made-up failure after the batch was written")
+
+    def run(handler):
+        stream = streams.event_stream(spark, land).withColumn(
+            "event_day", F.to_date(F.timestamp_seconds(F.col("ts") / 1000)))
+        q = (stream.writeStream.foreachBatch(handler).option("checkpointLocation", ckpt)
+             .trigger(availableNow=True).start())
+        q.awaitTermination()
+
+    try:
+        run(crash_once)
+    except Exception:
+        pass
+    run(sink)  # the restart replays the uncommitted batch
+    assert calls[0] == 0
+    assert streams.read_deduped_events(spark, table).count() == 10
