@@ -245,3 +245,15 @@ def test_landed_members_keep_negative_archive_ids(spark, ws):
                                      "archive_id bigint, file_name string, content binary")
     records, _ = book_jobs.run_ingest_catalog_archives(ws, archives)
     assert [(r.archive_id, r.member, r.asin) for r in records.collect()] == [(-42, "a.csv", "A1")]
+
+
+def test_sync_catalog_replaces_only_written_dates(spark, ws):
+    from zoneflow.sinks.zones import REPLACE_PARTITIONS as REPLACE
+    table, path = ws.table("cleaned_replace"), ws.path("cleaned_replace")
+    df = _cleaned_rows(spark)
+    sync_catalog(spark, df, table, path, ["published_date"], mode=REPLACE)
+    again = df.where(F.col("published_date") == "2023-10-03").withColumn("title", F.lit("NEW"))
+    sync_catalog(spark, again, table, path, ["published_date"], mode=REPLACE)
+    rows = spark.table(table).collect()
+    assert {r.published_date.day: r.title for r in rows} == {1: "T", 2: "T", 3: "NEW"} and len(rows) == 3
+    assert len(spark.sql(f"SHOW PARTITIONS {table}").collect()) == 3

@@ -8,7 +8,10 @@ option and would delete the other partitions.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 APPEND = "append"
@@ -66,31 +69,56 @@ def create_external_table(spark: SparkSession, name: str, schema: T.StructType,
 
 def sync_catalog(spark: SparkSession, df: DataFrame, name: str, path: str,
                  partition_by: list[str], mode: str = APPEND) -> None:
-    """Write ``df`` to the table's folder and keep the table in step.
+    """Write ``df`` into the table ``name`` (at ``path``) and keep the catalog in step.
 
-    The table is created on the first write. Later writes first add any new
-    columns to the registered schema (old rows read NULL there), then write
-    by path and register the new partitions.
+    The table is created on the first write, with dynamic partition overwrite
+    as its own option. Later writes first add any new columns to the
+    registered schema (old rows read NULL there). Appends and partition
+    replacement insert through the table, so Spark registers exactly the
+    partitions it wrote instead of re-listing the whole folder. Replacing the
+    whole table writes by path and re-declares the table, so that emptied
+    partitions leave the catalog too.
     """
     if not spark.catalog.tableExists(name):
-        write_partitioned_parquet(df, path, partition_by, mode)
-        create_external_table(spark, name, df.schema, partition_by, path)
-        return
+        declare_partitioned_table(spark, name, df.schema, partition_by, path)
     known = {f.name.lower() for f in spark.table(name).schema.fields}
     new_cols = [f for f in df.schema.fields if f.name.lower() not in known]
     if new_cols:
         spark.sql(f"ALTER TABLE {name} ADD COLUMNS ("
                   + ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in new_cols) + ")")
-    # Present the rows in the table's column order before writing by path.
-    table_cols = [f.name for f in spark.table(name).schema.fields]
-    ordered = df.select(*[c for c in table_cols if c in df.columns])
-    write_partitioned_parquet(ordered, path, partition_by, mode)
+    table_fields = spark.table(name).schema.fields
+    # The table's column order (data columns, then partition columns); absent columns are NULL.
+    ordered = df.select(*[(F.col(f.name) if f.name in df.columns else F.lit(None))
+                          .cast(f.dataType).alias(f.name) for f in table_fields])
     if mode == REPLACE_ALL:
-        # Partitions that vanished must leave the catalog too; the table is
-        # external, so re-declaring it keeps the files just written.
+        write_partitioned_parquet(ordered, path, partition_by, mode)
         schema = spark.table(name).schema
         spark.sql(f"DROP TABLE {name}")
         create_external_table(spark, name, schema, partition_by, path)
         return
-    spark.catalog.recoverPartitions(name)
-    spark.catalog.refreshTable(name)
+    if mode not in (APPEND, REPLACE_PARTITIONS):
+        raise ValueError(f"unknown write mode {mode!r}")
+    view = f"zoneflow_rows_{uuid.uuid4().hex[:12]}"
+    ordered.hint("rebalance", *partition_by).createOrReplaceTempView(view)
+    verb = "INSERT OVERWRITE TABLE" if mode == REPLACE_PARTITIONS else "INSERT INTO"
+    parts = ", ".join(f"`{p}`" for p in partition_by)
+    try:
+        spark.sql(f"{verb} {name} PARTITION ({parts}) SELECT * FROM {view}")
+    finally:
+        spark.catalog.dropTempView(view)
+
+
+def declare_partitioned_table(spark: SparkSession, name: str, schema: T.StructType,
+                              partition_by: list[str], path: str) -> None:
+    """Create a Parquet table whose overwrites replace only the partitions written."""
+    data = [f for f in schema.fields if f.name not in partition_by]
+    parts = [next(f for f in schema.fields if f.name == p) for p in partition_by]
+    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in data + parts)
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING parquet "
+              f"OPTIONS (partitionOverwriteMode 'dynamic') "
+              f"PARTITIONED BY ({', '.join('`' + p + '`' for p in partition_by)}) LOCATION '{path}'")
+    try:
+        spark.catalog.recoverPartitions(name)  # partitions already in the folder, if any
+    except Exception as exc:  # a new location has no folder yet: nothing to recover
+        if "FileNotFoundException" not in str(exc) and "does not exist" not in str(exc):
+            raise
