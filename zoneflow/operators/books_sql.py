@@ -182,3 +182,15 @@ SELECT fetch_id, published_date, CAST(list_pos AS INT) AS list_pos, CAST(book_po
        lst.books[book_pos + 1].primary_isbn10 AS isbn10
 FROM b
 """
+
+AUTHOR_LEADERBOARD_SQL = """
+WITH named AS (
+  SELECT trim(nfc_normalize(author), ' \t\n\r') AS name, isbn10, list_id,
+         CAST(published_date AS DATE) AS d
+  FROM list_rows)
+SELECT name AS author,
+       count(DISTINCT CASE WHEN isbn10 <> '' THEN isbn10 END) AS books,
+       count(DISTINCT (d, list_id)) AS list_weeks,
+       min(d) AS first_date
+FROM named WHERE name <> '' GROUP BY name
+"""
