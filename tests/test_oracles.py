@@ -32,6 +32,7 @@ CASES = {
     "zone_row_counts": (book_jobs.zone_row_counts, books_sql.ZONE_ROW_COUNTS_SQL),
     "flatten_lists": (book_jobs.flatten_lists, books_sql.FLATTEN_LISTS_SQL),
     "author_leaderboard": (book_jobs.author_leaderboard, books_sql.AUTHOR_LEADERBOARD_SQL),
+    "catalog_column_profile": (book_jobs.catalog_column_profile, books_sql.CATALOG_COLUMN_PROFILE_SQL),
     "write_partitioned_parquet": (book_jobs.write_partitioned_parquet_roundtrip,
                                   books_sql.RAW_TO_CLEANED_SQL),
     "filter_next_song": (star_jobs.filter_next_song, star_sql.FILTER_NEXT_SONG_SQL),

@@ -194,3 +194,13 @@ SELECT name AS author,
        min(d) AS first_date
 FROM named WHERE name <> '' GROUP BY name
 """
+
+CATALOG_COLUMN_PROFILE_SQL = """
+WITH long AS (
+  SELECT * FROM retail_catalog UNPIVOT INCLUDE NULLS (value FOR column_name IN (
+    asin, isbn10, title, brand, final_price, initial_price, currency, rating, reviews_count,
+    availability, categories, description, url, scraped_at)))
+SELECT column_name, count(*) AS rows, count(*) FILTER (WHERE value IS NULL) AS nulls,
+       count(*) FILTER (WHERE value = '') AS empties, count(DISTINCT value) AS distinct_values
+FROM long GROUP BY column_name
+"""
