@@ -16,8 +16,8 @@ from zoneflow.llm.words import chain, long_lists, mix, shingles, slices, split_w
 BANDS, BAND_ROWS = 40, 4
 #: A prime, so that "start + k * step" visits every slot once.
 SLOTS = 163
-#: Members of a bucket that are compared with each other; larger buckets are split by a further band.
-PAIRWISE = 16
+#: Members of a split bucket that are compared with each other; in larger ones, only with the first and last.
+PAIRWISE = 12
 
 _U = np.uint64
 
@@ -76,20 +76,29 @@ def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _shared(rows: DataFrame) -> DataFrame:
-    """The rows of buckets with two documents or more, with the bucket's first and last one and its size."""
-    known = (rows.groupBy("bucket").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("last"),
-                                        F.count("*").alias("members"))
-             .where("members > 1"))
+    """The rows of buckets with two documents or more, with the bucket's first and last one and its size.
+
+    If the rows have a ``component``, only buckets that span several count.
+    """
+    part = "component" if "component" in rows.columns else "doc_id"
+    known = (rows.groupBy("bucket").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("last"), F.count("*").alias("members"),
+                                        F.min(part).alias("_low"), F.max(part).alias("_high"))
+             .where("_low < _high").drop("_low", "_high"))
     return rows.join(known, "bucket")
 
 
-def _open(rows: DataFrame, components: DataFrame) -> DataFrame:
-    """The rows of buckets whose documents aren't all in one component yet, with their component."""
-    rows = rows.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
-        "component", F.coalesce("component", "doc_id"))
-    known = (rows.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-             .where("low < high").select("bucket"))
-    return rows.join(known, "bucket")
+def _split(shared: DataFrame, components: DataFrame) -> DataFrame:
+    """Smaller buckets for the documents between which a link may still be missing.
+
+    Such a link joins two components, so each bucket that both documents share spans
+    several. Similar documents share ten buckets on average, chance neighbours mostly one; so the new
+    buckets hold the documents that share two. Less than two has a pair at the limit in 5 of a million cases.
+    """
+    rows = shared.select("bucket", "doc_id", "n_shingles").join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    rows = _shared(rows.withColumn("component", F.coalesce("component", "doc_id")))
+    rows = stored(rows.select("doc_id", "n_shingles", "component", "bucket"), "open")
+    return _shared(rows.join(rows.select("doc_id", F.col("bucket").alias("other")), "doc_id").where("bucket < other")
+                   .select("doc_id", "n_shingles", "component", F.xxhash64("bucket", "other").alias("bucket")))
 
 
 def _with_hub(rows: DataFrame) -> DataFrame:
@@ -132,8 +141,8 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
        share a bucket. Each is compared with its bucket's first and last member: links grow with
        the members, not with their square.
     3. A bucket that still spans several components may hide a link between
-       two others. Small ones are compared member by member; larger ones are
-       first split by the members' other bands, which similar documents share too.
+       two others. Their members are dealt anew by each two buckets that they have, and small groups
+       are compared member by member.
     4. Every candidate is verified on the full sets, and components are built from the links.
 
     ``percent`` under 60 needs other band settings. At 75, a pair shares none of the 40 bands with a
@@ -152,14 +161,8 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     sets = stored(docs.join(members, "doc_id").mapInArrow(_shingle_sets, f"doc_id {kind}, shingles array<bigint>"), "sets")
     links = stored(_verified(pairs, sets, percent), "links")
 
-    rest = stored(_open(shared, connected_components(links)), "open")
-    crowded = rest.where(F.col("members") > PAIRWISE).select("doc_id", "n_shingles", "component", "bucket")
-    split = (crowded.join(classes.select("doc_id", F.explode("bands").alias("other")), "doc_id").where("other != bucket")
-             .select("doc_id", "n_shingles", "component",
-                     F.xxhash64(F.least("bucket", "other"), F.greatest("bucket", "other")).alias("bucket")).distinct())
-    split = stored(_shared(split), "split")
-    more = (_with_each_other(rest).unionByName(_with_each_other(split)).unionByName(_with_hub(split))
-            .distinct().join(pairs, ["a", "b"], "left_anti"))
+    split = stored(_split(shared, connected_components(links)), "split")
+    more = _with_each_other(split).unionByName(_with_hub(split)).distinct().join(pairs, ["a", "b"], "left_anti")
     links = links.unionByName(_verified(more, sets, percent))
 
     grouped = connected_components(links).withColumnRenamed("node", "_class")

@@ -7,7 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zoneflow.llm import decontamination, line_runs, near_duplicates, packing, toxicity
+from zoneflow.llm import (decontamination, fingerprints, language_model, languages, line_runs, near_duplicates, packing,
+                          personal_data, resampling, toxicity)
+from zoneflow.llm.samples import labelled_sample
 from zoneflow.sources.tables import read_table
 
 
@@ -16,6 +18,13 @@ def _fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds
 
 
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of each document, learned from the text and ``lang`` of four of five folds."""
+    docs = read_table(spark, data_dir, "documents")
+    found = languages.identify_languages(docs, languages.fit_languages(docs.where(_fold(5) != 0)))
+    return found.select("doc_id", (_fold(5) == 0).alias("held_out"), "lang_pred", "score")
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """A toxicity score for each document, learned from the labels of two of three folds."""
     docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
@@ -49,3 +58,50 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without runs of lines that an earlier one has, and the removed line numbers."""
     return line_runs.remove_repeated_runs(read_table(spark, data_dir, "documents")).select("doc_id", "removed_lines", "text")
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A sketch of each document and of an edited form of it that ends like the next document begins."""
+    docs = fingerprints.with_next_document(read_table(spark, data_dir, "documents"))
+    edited = F.concat(F.expr("substring(text, 1, CAST(n_chars - floor(n_chars / 4) AS INT))"), F.col("next_start"))
+    docs = fingerprints.bottom_k(docs.withColumn("edited", edited), "text", "sketch")
+    docs = fingerprints.bottom_k(docs, "edited", "edited_sketch")
+    return docs.select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
+                       fingerprints.as_text(F.col("sketch")).alias("fingerprint"),
+                       fingerprints.as_text(F.col("edited_sketch")).alias("edited_fingerprint"),
+                       fingerprints.resemblance(F.col("sketch"), F.col("edited_sketch")).alias("near_edited"),
+                       fingerprints.resemblance(F.col("sketch"), F.col("next_sketch")).alias("near_next"))
+
+
+def quality_sample(spark: SparkSession, data_dir: str, sample: int = 20_000) -> DataFrame:
+    """A draw of documents that resemble those labelled good, as many as the labels suggest.
+
+    The target model is fitted on about ``sample`` labelled documents, the raw one on all.
+    """
+    docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    good = labels.agg(F.avg(F.col("quality").cast("double"))).first()[0]
+    target = labelled_sample(docs, labels, "quality", sample).where("label = 1")
+    return resampling.resample(docs, target, 1.0 if good is None else good)
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds e-mail and IP addresses, card and phone numbers."""
+    docs = read_table(spark, data_dir, "documents")
+    found = personal_data.find_personal_data(docs, personal_data.fit_spans(docs))
+
+    def named(kind: str) -> Column:
+        return F.transform(kind, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), F.lit(kind).alias("kind")))
+
+    base = F.concat(*map(named, personal_data.KINDS))
+    added = F.transform("added", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind")))
+    return found.select("doc_id", *(F.size(k).cast("bigint").alias(f"n_{k}") for k in personal_data.KINDS),
+                        F.sha2(personal_data.as_text(base), 256).alias("base_sha256"),
+                        personal_data.as_text(F.concat(base, added)).alias("spans"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log-likelihood of each document under a model of six of seven folds."""
+    docs = read_table(spark, data_dir, "documents")
+    scores = language_model.score_documents(docs, language_model.fit_language_model(docs.where(_fold(7) != 2)))
+    return scores.withColumn("held_out", _fold(7) == 2).select(
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
