@@ -28,7 +28,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Delete later copies of long line runs, and documents of which nothing else is left."""
     cleaned = remove_repeated_runs(docs)
-    return (cleaned.where((F.size("removed_lines") == 0) | (F.trim("text") != ""))
+    return (cleaned.where((F.size("removed_lines") == 0) | F.col("text").rlike(r"\S"))
             .withColumn("n_chars", F.when(F.size("removed_lines") == 0, F.col("n_chars")).otherwise(F.length("text")))
             .select(*docs.columns))
 

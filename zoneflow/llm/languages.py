@@ -90,7 +90,7 @@ def fit_languages(docs: DataFrame, sample: int = SAMPLE) -> ContextTrees:
              .groupBy("lang", "gram").agg(F.sum("n").alias("n")).toPandas())
     languages = sorted(grams["lang"].unique())
     gram, n = grams["gram"].to_numpy(dtype=np.int64), grams["n"].to_numpy(dtype=np.int64)
-    often = np.bincount(gram & 255, n, 256)
+    often = np.bincount(gram & 255, n, 256).astype(float)
     often[0x20] = np.inf
     ranked = [b for b in np.argsort(-often, kind="stable") if often[b] > 0][:SYMBOLS - 1]
     symbol = np.full(256, len(ranked), dtype=np.int64)

@@ -95,7 +95,7 @@ def remove_repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFra
     ``removed_lines``, the deleted line numbers (an existing column of that name is replaced).
     Lines are compared without outer spaces; the first copy, by ``doc_id`` and line, stays, so
     no content is lost altogether. A text that was a copy from start to end
-    becomes empty. A null text stays null, and a row without an id is unchanged.
+    has no words left. Blank lines within a deleted run may stay. A null text stays null, and a row without an id is unchanged.
     Rows that repeat an id are not copies of each other.
     """
     runs = repeated_runs(docs, min_words).groupBy("doc_id").agg(F.collect_set(F.struct("first", "last")).alias("_runs"))
