@@ -85,16 +85,28 @@ def test_songplay_stream_equals_batch_fact(spark, ws, tmp_path):
     assert len(got) == 9
 
 
-def test_hourly_counts_count_late_events_once(spark, tmp_path):
-    land, target, ckpt = str(tmp_path / "land"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+def test_hourly_counts_count_late_events_once(spark, ws, tmp_path):
+    land, table, ckpt = str(tmp_path / "land"), ws.table("hourly"), str(tmp_path / "ckpt")
     for day, recs in days():
         write_day(land, day, recs)
-        streams.run_play_counts_hourly(spark, land, target, ckpt)
-    got = {str(r.window_start): r.plays for r in streams.read_play_counts_hourly(spark, target).collect()}
+        streams.run_play_counts_hourly(spark, land, table, ws.path("hourly"), ckpt)
+    got = {str(r.window_start): r.plays for r in streams.read_play_counts_hourly(spark, table).collect()}
     assert got == {"2024-01-01 00:00:00": 4, "2024-01-01 01:00:00": 1, "2024-01-02 00:00:00": 3,
                    "2024-01-04 00:00:00": 1}
 
 
+def test_hourly_counts_survive_an_event_from_the_future(spark, ws, tmp_path):
+    land, table = str(tmp_path / "land"), ws.table("hourly")
+    plays = [(day, rec) for day, recs in days() for rec in recs]
+    ahead = dict(plays[0][1], ts=plays[0][1]["ts"] + 400 * 86_400_000, sessionId=990, page="NextSong")  # made up for the test
+    write_day(land, "ahead", [ahead])
+    streams.run_play_counts_hourly(spark, land, table, ws.path("hourly"), str(tmp_path / "ckpt"))
+    for day, recs in days():
+        write_day(land, day, recs)
+    streams.run_play_counts_hourly(spark, land, table, ws.path("hourly"), str(tmp_path / "ckpt"))
+    assert sum(r.plays for r in streams.read_play_counts_hourly(spark, table).collect()) == 9 + 1
+
+
 def test_incremental_lists_process_each_file_once(spark, tmp_path):
     land, out = tmp_path / "land", str(tmp_path / "out")
     land.mkdir()

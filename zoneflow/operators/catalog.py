@@ -11,7 +11,7 @@ from zoneflow.functions.parsing import (
 )
 
 # Nine ASCII digits, then a digit or an upper-case X.
-ISBN10_SHAPE = r"^[0-9]{9}[0-9X]$"
+ISBN10_SHAPE = r"^[0-9]{9}[0-9X]\z"
 
 PRICE_QUANTILES = [0.1, 0.25, 0.5, 0.75, 0.9]
 
@@ -125,7 +125,7 @@ def price_changes(records: DataFrame) -> DataFrame:
     grouped in (asin, scrape day) chunks, compared inside each chunk, and each
     chunk's first state is compared with the previous chunk's last state.
     """
-    states = (records.where(F.col("asin").isNotNull() & F.col("scraped_at").isNotNull())
+    states = (records.where(F.col("asin").isNotNull() & (F.col("scraped_at") != ""))
               .select("asin", "isbn10", "scraped_at", lenient_float("final_price").alias("price"))
               .where(F.col("price").isNotNull())
               .groupBy("asin", "scraped_at", "price").agg(F.min("isbn10").alias("isbn10"))

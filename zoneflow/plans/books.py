@@ -29,11 +29,11 @@ class NoEditionError(RuntimeError):
 
 
 def default_run_date(docs: DataFrame) -> str:
-    """The latest request date among valid documents: the most recent run."""
-    row = books.valid_documents(docs).agg(F.max("request_date").alias("d")).first()
-    if row is None or row["d"] is None:
-        raise NoEditionError("no valid landed document")
-    return row["d"]
+    """The latest request date among valid documents: the most recent run.
+
+    Without a valid document it is the last possible date, on which no edition is due.
+    """
+    return books.valid_documents(docs).agg(F.max("request_date")).first()[0] or "9999-12-31"
 
 
 def run_ingest_lists(ws: Workspace, docs: DataFrame, run_date: str,

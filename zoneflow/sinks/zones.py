@@ -1,9 +1,8 @@
 """Parquet zones partitioned by date, and the catalog tables declared over them.
 
-Writes go by path; tables are external (``LOCATION``), so dropping or
-re-declaring a table never touches data files. ``insertInto`` is avoided for
-partition replacement because it ignores the per-write dynamic overwrite
-option and would delete the other partitions.
+Tables are external (``LOCATION``), so dropping or re-declaring one never
+touches data files. Replacing partitions inserts through the table with dynamic
+partition overwrite set for the session, so partitions that the rows don't name stay.
 """
 
 from __future__ import annotations
@@ -14,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from zoneflow.session import session_conf
+
 APPEND = "append"
 REPLACE_PARTITIONS = "replace_partitions"
 REPLACE_ALL = "replace_all"
@@ -94,7 +95,7 @@ def sync_catalog(spark: SparkSession, df: DataFrame, name: str, path: str,
         write_partitioned_parquet(ordered, path, partition_by, mode)
         schema = spark.table(name).schema
         spark.sql(f"DROP TABLE {name}")
-        create_external_table(spark, name, schema, partition_by, path)
+        declare_partitioned_table(spark, name, schema, partition_by, path)
         return
     if mode not in (APPEND, REPLACE_PARTITIONS):
         raise ValueError(f"unknown write mode {mode!r}")
@@ -103,7 +104,9 @@ def sync_catalog(spark: SparkSession, df: DataFrame, name: str, path: str,
     verb = "INSERT OVERWRITE TABLE" if mode == REPLACE_PARTITIONS else "INSERT INTO"
     parts = ", ".join(f"`{p}`" for p in partition_by)
     try:
-        spark.sql(f"{verb} {name} PARTITION ({parts}) SELECT * FROM {view}")
+        # The setting also holds for tables that were declared without the option of their own.
+        with session_conf(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
+            spark.sql(f"{verb} {name} PARTITION ({parts}) SELECT * FROM {view}")
     finally:
         spark.catalog.dropTempView(view)
 

@@ -57,23 +57,22 @@ def _land_partition(batches: Iterator[pd.DataFrame], zone: str) -> Iterator[pd.D
         for archive_id, file_name, content in zip(batch["archive_id"], batch["file_name"],
                                                   batch["content"]):
             archive_id = int(archive_id)
-            try:
-                with zipfile.ZipFile(io.BytesIO(content)) as zf:
-                    bad = zf.testzip()
-                    if bad is not None:
-                        raise zipfile.BadZipFile(f"corrupt member {bad}")
-                    landed = []
-                    for info in zf.infolist():
-                        if info.is_dir() or not info.filename.lower().endswith(".csv"):
-                            continue
-                        target = _member_file(zone, archive_id, info.filename)
-                        with zf.open(info) as src, _open_output(target) as dst:
-                            shutil.copyfileobj(src, dst, 1 << 20)
-                        landed.append((info.filename, target))
-                for member, target in landed:
-                    out.append((archive_id, file_name, member, target, None))
+            try:  # reads every member once, so that only write errors can follow
+                archive = zipfile.ZipFile(io.BytesIO(content))
+                bad = archive.testzip()
+                if bad is not None:
+                    raise zipfile.BadZipFile(f"corrupt member {bad}")
             except Exception as exc:  # an unreadable archive is reported, not raised
                 out.append((archive_id, file_name, None, None, f"{type(exc).__name__}: {exc}"))
+                continue
+            with archive:
+                for info in archive.infolist():
+                    if info.is_dir() or not info.filename.lower().endswith(".csv"):
+                        continue
+                    target = _member_file(zone, archive_id, info.filename)
+                    with archive.open(info) as src, _open_output(target) as dst:
+                        shutil.copyfileobj(src, dst, 1 << 20)
+                    out.append((archive_id, file_name, info.filename, target, None))
         yield pd.DataFrame(out, columns=[f.name for f in LANDING_SCHEMA.fields])
 
 

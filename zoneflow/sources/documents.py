@@ -12,9 +12,9 @@ FETCH_ID_IN_NAME = r"([0-9]+)[^/]*$"
 
 
 def with_fetch_id(docs: DataFrame) -> DataFrame:
-    """fetch_id from the digits of the file name."""
+    """fetch_id from the digits of the file name; NULL if it has none."""
     name = F.regexp_extract(F.col("_metadata.file_path"), FETCH_ID_IN_NAME, 1)
-    return docs.withColumn("fetch_id", name.cast("bigint"))
+    return docs.withColumn("fetch_id", name.try_cast("bigint"))
 
 
 def read_documents(spark: SparkSession, path: str | list[str]) -> DataFrame:
