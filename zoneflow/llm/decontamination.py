@@ -112,7 +112,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, percent: int = 75) -> Data
     rest = "at bigint, window bigint, slots array<bigint>"
     texts = (benchmark.where("item_id IS NOT NULL AND text IS NOT NULL").select("item_id", "text").distinct()
              .select(F.struct("item_id", F.xxhash64("text").alias("version")).alias("item"), "text"))
-    items = stored(texts.mapInArrow(_windows("item", None), f"item struct<item_id: {item_kind}, version: bigint>, {rest}"), "benchmark-windows")
+    items = texts.mapInArrow(_windows("item", None), f"item struct<item_id: {item_kind}, version: bigint>, {rest}")
+    # A window that an item repeats counts once; else each copy would match each copy in a document.
+    items = stored(items.groupBy("item", "window").agg(F.min(F.struct("at", "slots")).alias("place")).select("item", "window", "place.*"),
+                   "benchmark-windows")
     sizes = items.groupBy("item").agg(F.count("*").alias("windows"))
     places = (docs.where("doc_id IS NOT NULL").select("doc_id", "text")
               .mapInArrow(_windows("doc_id", _filter(items)), f"doc_id {doc_kind}, {rest}"))
