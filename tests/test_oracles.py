@@ -55,6 +55,7 @@ CASES = {
     "plays_by_location_level": (star_jobs.plays_by_location_level, star_sql.PLAYS_BY_LOCATION_LEVEL_SQL),
     "session_summary": (star_jobs.session_summary, star_sql.SESSION_SUMMARY_SQL),
     "row_counts": (star_jobs.row_counts, star_sql.ROW_COUNTS_SQL),
+    "listener_retention": (star_jobs.listener_retention, listening_sql.LISTENER_RETENTION_SQL),
     "weekly_artist_plays": (star_jobs.weekly_artist_plays, listening_sql.WEEKLY_ARTIST_PLAYS_SQL),
 }
 

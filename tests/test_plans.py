@@ -16,6 +16,7 @@ from zoneflow.operators import books
 from zoneflow.plans.backfill import PICK_COLUMNS, edition_dates, run_backfill_weekly_picks
 from zoneflow.plans.books import run_ingest_catalog_archives
 from zoneflow.plans.workspace import Workspace
+from zoneflow.session import session_conf
 from zoneflow.sources.tables import read_table
 
 
@@ -55,9 +56,12 @@ def _plan(df) -> str:
     return out.getvalue()
 
 
-def test_dedup_limits_rows_before_the_shuffle(spark, sf001):
-    tree = _plan(book_jobs.dedup_by_isbn(spark, sf001)).split("\n\n")[0]
-    assert tree.count("WindowGroupLimit") == 2
+def test_dedup_keeps_one_row_per_isbn_on_both_sides_of_the_join(spark, sf001):
+    with session_conf(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        tree = _plan(book_jobs.dedup_by_isbn(spark, sf001)).split("\n\n")[0]
+    above, below = tree.split("SortMergeJoin")
+    assert "Window" not in above
+    assert below.count("WindowGroupLimit") == 4  # before and after the shuffle of each side
 
 
 def test_no_cartesian_products_or_python_in_core_queries(spark, sf001):

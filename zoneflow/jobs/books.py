@@ -40,7 +40,7 @@ def _cleaned(spark, data_dir) -> DataFrame:
 
 
 def _curated(spark, data_dir) -> DataFrame:
-    return books.cleaned_to_curated(_cleaned(spark, data_dir))
+    return books.curate(dedup_by_isbn(spark, data_dir))
 
 
 # ------------------------------------------------------------ documents
@@ -115,12 +115,10 @@ def write_partitioned_parquet_roundtrip(spark: SparkSession, data_dir: str) -> D
     """Write the cleaned rows by date, rewrite the latest date alone, read back."""
     ws = Workspace.create(spark, "write_partitioned_parquet")
     path = ws.path("cleaned")
-    cleaned = materialize(_cleaned(spark, data_dir))
-    write_partitioned_parquet(cleaned, path, "published_date", mode=REPLACE_PARTITIONS)
-    written = spark.read.parquet(path)
-    latest = written.agg(F.max("published_date").alias("_d"))
-    again = cleaned.join(F.broadcast(latest), F.col("published_date") == F.col("_d"),
-                         "left_semi")
+    write_partitioned_parquet(_cleaned(spark, data_dir), path, "published_date", mode=REPLACE_PARTITIONS)
+    written = spark.read.schema(schemas.CLEANED).parquet(path)
+    latest = written.agg(F.max("published_date")).first()[0]
+    again = materialize(written.where(F.col("published_date") == F.lit(latest)))  # one date, read before it is replaced
     write_partitioned_parquet(again, path, "published_date", mode=REPLACE_PARTITIONS)
     return spark.read.schema(schemas.CLEANED).parquet(path)
 
@@ -129,12 +127,11 @@ def sync_catalog_late_column(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register the cleaned table, then append the latest date with a new column."""
     ws = Workspace.create(spark, "sync_catalog")
     table, path = ws.table(book_jobs.CLEANED_TABLE), ws.path("cleaned")
-    cleaned = materialize(_cleaned(spark, data_dir))
-    latest = cleaned.agg(F.max("published_date").alias("_d"))
-    is_latest = F.col("published_date") == F.col("_d")
-    older = cleaned.join(F.broadcast(latest), is_latest, "left_anti")
-    newest = cleaned.join(F.broadcast(latest), is_latest, "left_semi") \
-        .withColumn("load_tag", F.lit("late"))
+    cleaned = _cleaned(spark, data_dir)
+    latest = cleaned.agg(F.max("published_date")).first()[0]
+    is_latest = F.coalesce(F.col("published_date") == F.lit(latest), F.lit(False))
+    older = cleaned.where(~is_latest)
+    newest = cleaned.where(is_latest).withColumn("load_tag", F.lit("late"))
     sync_catalog(spark, older, table, path, ["published_date"])
     sync_catalog(spark, newest, table, path, ["published_date"])
     return spark.table(table).select(*[f.name for f in schemas.CLEANED.fields], "load_tag")
@@ -149,12 +146,12 @@ def project_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedup_by_isbn(spark: SparkSession, data_dir: str) -> DataFrame:
     """One cleaned row per ISBN by the fixed preference order."""
-    return books.dedup_by_isbn(_cleaned(spark, data_dir))
+    return books.best_cleaned(_catalog(spark, data_dir), _lists(spark, data_dir))
 
 
 def map_curated_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deduplicated cleaned rows in the nine curated columns, before the budget filter."""
-    return books.map_curated_schema(books.dedup_by_isbn(_cleaned(spark, data_dir)))
+    return books.map_curated_schema(dedup_by_isbn(spark, data_dir))
 
 
 def filter_budget(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -297,9 +294,7 @@ def unmatched_list_books(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zone_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per edition date in the raw, cleaned and curated zones."""
-    cleaned = materialize(_cleaned(spark, data_dir))
-    return list_stats.zone_row_counts(_lists(spark, data_dir), cleaned,
-                                      books.cleaned_to_curated(cleaned))
+    return list_stats.zone_row_counts(_lists(spark, data_dir), _catalog(spark, data_dir), _curated(spark, data_dir))
 
 
 def list_rank_moves(spark: SparkSession, data_dir: str) -> DataFrame:

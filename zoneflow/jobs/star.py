@@ -268,3 +268,16 @@ def weekly_artist_plays(spark: SparkSession, data_dir: str) -> DataFrame:
 def gap_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listening sessions split by 30 minutes without a play."""
     return listening.gap_sessions(_events(spark, data_dir))
+
+
+def listener_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listeners of each starting week who play again in later weeks."""
+    return listening.listener_retention(_events(spark, data_dir))
+
+
+def recover_unmatched_plays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the fact table, then add the plays that miss a song by spelling or length; return those."""
+    ws = Workspace.create(spark, "recover_unmatched_plays")
+    table, events, songs = ws.table("songplays"), _events(spark, data_dir), _songs(spark, data_dir)
+    star_jobs.load_fact(ws, table, events, songs)
+    return star_jobs.add_recovered_plays(ws, table, events, songs)

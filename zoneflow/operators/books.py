@@ -199,6 +199,36 @@ def dedup_by_isbn(cleaned: DataFrame) -> DataFrame:
             .drop("_rn"))
 
 
+def _first_per_isbn(rows: DataFrame, order: list[Column]) -> DataFrame:
+    w = Window.partitionBy("isbn10").orderBy(*order)
+    return (rows.where(F.col("isbn10") != "").withColumn("_rn", F.row_number().over(w))
+            .where(F.col("_rn") == 1).drop("_rn"))
+
+
+def best_offers(catalog: DataFrame) -> DataFrame:
+    """The catalogue row of each ISBN that :func:`dedup_by_isbn` prefers."""
+    return _first_per_isbn(catalog, [lenient_float("final_price").asc_nulls_last(),
+                                     lenient_bigint("reviews_count").desc_nulls_last(),
+                                     F.col("rating").asc_nulls_last()])
+
+
+def best_entries(lists: DataFrame) -> DataFrame:
+    """The list row of each ISBN that :func:`dedup_by_isbn` prefers."""
+    return _first_per_isbn(lists, [lenient_date("published_date").desc_nulls_last(),
+                                   F.length("description").desc_nulls_last(),
+                                   *(F.col(c).asc_nulls_last() for c in ("list_id", "url", "title", "author"))])
+
+
+def best_cleaned(catalog: DataFrame, lists: DataFrame) -> DataFrame:
+    """``dedup_by_isbn(raw_to_cleaned(catalog, lists))`` without building all pairs.
+
+    All rows of an ISBN pair up, and each column of the preference order comes
+    from one side. So the best pair is the best row of each side, and a
+    bestseller with many offers and list entries joins one row to one row.
+    """
+    return raw_to_cleaned(best_offers(catalog), best_entries(lists))
+
+
 def budget_predicate(max_price: float = MAX_PRICE, min_reviews: int = MIN_REVIEWS,
                      price: str = "final_price", reviews: str = "reviews_count") -> Column:
     """reviews > min_reviews and price < max_price, both strict; NULL fails."""

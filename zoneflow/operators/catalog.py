@@ -72,15 +72,17 @@ def column_profile(df: DataFrame) -> DataFrame:
 
     The table is unpivoted to (column, value) and aggregated twice; the first
     aggregation combines map-side, so repeated values shrink before the shuffle.
+    Values are shuffled as digests, whatever the length of the text.
     """
     cols = df.columns
     long = df.select(*[F.col(c).cast("string").alias(c) for c in cols]).unpivot(
         [], cols, "column_name", "value")
-    per_value = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    per_value = long.groupBy("column_name", (F.col("value") == "").alias("empty"),
+                             F.unhex(F.sha2("value", 256)).alias("value")).agg(F.count(F.lit(1)).alias("n"))
     return per_value.groupBy("column_name").agg(
         F.sum("n").cast("bigint").alias("rows"),
         F.sum(F.when(F.col("value").isNull(), F.col("n")).otherwise(0)).cast("bigint").alias("nulls"),
-        F.sum(F.when(F.col("value") == "", F.col("n")).otherwise(0)).cast("bigint").alias("empties"),
+        F.sum(F.when(F.col("empty"), F.col("n")).otherwise(0)).cast("bigint").alias("empties"),
         F.count("value").cast("bigint").alias("distinct_values"))
 
 

@@ -133,14 +133,21 @@ def unmatched_list_books(lists: DataFrame, catalog: DataFrame) -> DataFrame:
         "isbn10", F.col("rows").cast("bigint"), F.col("editions").cast("bigint"), "first_date")
 
 
-def zone_row_counts(lists: DataFrame, cleaned: DataFrame, curated: DataFrame) -> DataFrame:
-    """Per edition date: rows in the raw, cleaned and curated zones (0 if none)."""
-    raw = lists.groupBy(lenient_date("published_date").alias("published_date")).agg(
-        F.count(F.lit(1)).alias("raw_rows"))
-    cl = cleaned.groupBy("published_date").agg(F.count(F.lit(1)).alias("cleaned_rows"))
+def zone_row_counts(lists: DataFrame, catalog: DataFrame, curated: DataFrame) -> DataFrame:
+    """Per edition date: rows in the raw, cleaned and curated zones (0 if none).
+
+    A list row has one cleaned row per catalogue row of its ISBN, so the cleaned
+    rows are counted without joining the rows themselves.
+    """
+    offers = _nonempty_isbn(catalog).groupBy("isbn10").agg(F.count(F.lit(1)).alias("offers"))
+    entries = lists.groupBy(lenient_date("published_date").alias("published_date"), "isbn10").agg(
+        F.count(F.lit(1)).alias("entries"))
+    pairs = F.when(F.col("published_date").isNotNull(), F.col("entries") * F.col("offers"))
+    raw = entries.join(offers, "isbn10", "left").groupBy("published_date").agg(
+        F.sum("entries").alias("raw_rows"), F.sum(pairs).alias("cleaned_rows"))
     cu = curated.groupBy(F.to_date("published_date").alias("published_date")).agg(
         F.count(F.lit(1)).alias("curated_rows"))
-    out = raw.join(cl, "published_date", "left").join(cu, "published_date", "left")
+    out = raw.join(cu, "published_date", "left")
     return out.select("published_date", F.col("raw_rows").cast("bigint"),
                       *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
                         for c in ["cleaned_rows", "curated_rows"]])

@@ -69,3 +69,20 @@ def gap_sessions(events: DataFrame, gap_minutes: int = DEFAULT_GAP_MINUTES) -> D
                            epoch_ms_to_timestamp("_start").alias("session_start"),
                            epoch_ms_to_timestamp("_end").alias("session_end"),
                            "plays", "logged_sessions")
+
+
+def listener_retention(events: DataFrame) -> DataFrame:
+    """How many listeners of each starting week play again in the weeks after it.
+
+    Weeks start on Monday. A user's weeks are one small set (one entry per calendar
+    week), so a single shuffle of the plays finds the first week and all later ones.
+    """
+    week = F.to_date(F.date_trunc("week", epoch_ms_to_timestamp("ts")))
+    users = (filter_next_song(events).where(F.col("userId").isNotNull())
+             .groupBy("userId").agg(F.collect_set(week).alias("weeks")))
+    active = (users.select(F.array_min("weeks").alias("cohort_week"), F.explode("weeks").alias("week"))
+              .groupBy("cohort_week", F.expr("datediff(week, cohort_week) DIV 7").cast("int").alias("weeks_since"))
+              .agg(F.count(F.lit(1)).alias("active_users")))
+    size = F.max("active_users").over(Window.partitionBy("cohort_week"))  # all of them play in week 0
+    return active.select("cohort_week", "weeks_since", size.alias("cohort_users"), "active_users",
+                         (F.col("active_users") / size).alias("retention"))

@@ -62,17 +62,17 @@ def run_backfill_weekly_picks(ws: Workspace, docs: DataFrame, list_rows: DataFra
     spark = ws.spark
     state_table, curated_table = ws.table("backfill_state"), ws.table("weekly_curated")
 
-    # The catalogue side is the same every week: land it once.
+    # The catalogue side is the same every week: land its best row per ISBN once.
     catalog_table = ws.table("backfill_catalog")
     if not spark.catalog.tableExists(catalog_table):
         records, _ = run_ingest_catalog_archives(ws, archives)
-        catalog.select(*schemas.CATALOG_COLUMNS).unionByName(
-            records.select(*schemas.CATALOG_COLUMNS)).write.mode("overwrite") \
+        landed = catalog.select(*schemas.CATALOG_COLUMNS).unionByName(records.select(*schemas.CATALOG_COLUMNS))
+        books.best_offers(landed).write.mode("overwrite") \
             .option("path", ws.path("backfill", "catalog")).saveAsTable(catalog_table)
-    full_catalog = spark.table(catalog_table)
+    offers = spark.table(catalog_table)
 
     if BASE not in _partitions(spark, state_table):
-        base = books.dedup_by_isbn(books.raw_to_cleaned(full_catalog, list_rows))
+        base = books.raw_to_cleaned(offers, books.best_entries(list_rows))
         _write_week(ws, state_table, "state", base, BASE)
 
     weeks = edition_dates(docs)
@@ -85,7 +85,7 @@ def run_backfill_weekly_picks(ws: Workspace, docs: DataFrame, list_rows: DataFra
         state = spark.table(state_table).where(F.col("run_date") == previous).drop("run_date")
         fetch_id = books.chosen_fetch_id(docs, week)
         snapshot = books.list_snapshot(docs.where(F.col("fetch_id") == F.lit(fetch_id)))
-        new_rows = books.raw_to_cleaned(full_catalog, snapshot)
+        new_rows = books.raw_to_cleaned(offers, books.best_entries(snapshot))
         _write_week(ws, state_table, "state", books.dedup_by_isbn(state.unionByName(new_rows)), week)
         state = spark.table(state_table).where(F.col("run_date") == week).drop("run_date")
         _write_week(ws, curated_table, "curated", books.curate(state, max_price, min_reviews), week)
