@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from zoneflow.llm.components import connected_components
@@ -16,7 +16,7 @@ from zoneflow.llm.words import chain, long_lists, mix, shingles, slices, split_w
 BANDS, BAND_ROWS = 40, 4
 #: A prime, so that "start + k * step" visits every slot once.
 SLOTS = 163
-#: Members of a split bucket that are compared with each other; in larger ones, only with the first and last.
+#: Members of a split bucket that are compared with each other; those of larger ones are searched by their rare shingles.
 PAIRWISE = 12
 
 _U = np.uint64
@@ -110,13 +110,34 @@ def _with_hub(rows: DataFrame) -> DataFrame:
 
 def _with_each_other(rows: DataFrame) -> DataFrame:
     """Pairs across components within buckets of at most PAIRWISE members."""
-    few = rows.where(F.col("members") <= PAIRWISE)
-    left = few.select("bucket", F.col("doc_id").alias("a"), F.col("component").alias("_a"), F.col("n_shingles").alias("_n"))
-    right = few.select("bucket", F.col("doc_id").alias("b"), F.col("component").alias("_b"), F.col("n_shingles").alias("_m"))
+    return _across(rows.where(F.col("members") <= PAIRWISE))
+
+
+def _across(rows: DataFrame) -> DataFrame:
+    """Pairs of one bucket, but of two components, whose sizes allow a link."""
+    left = rows.select("bucket", F.col("doc_id").alias("a"), F.col("component").alias("_a"), F.col("n_shingles").alias("_n"))
+    right = rows.select("bucket", F.col("doc_id").alias("b"), F.col("component").alias("_b"), F.col("n_shingles").alias("_m"))
     return (left.join(right, "bucket").where("a < b AND _a != _b AND 4 * least(_n, _m) >= 3 * greatest(_n, _m)")
             .select("a", "b"))
 
 
+def _with_rare_shingles(rows: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs across components among the members of larger buckets, complete for ``percent``.
+
+    Sets that are similar enough share one of their rarest shingles: all but ``percent`` of the set, and one more.
+    What many documents have in common is not among those, so it brings no pairs.
+    """
+    members = rows.where(F.col("members") > PAIRWISE).select("doc_id", "component", "n_shingles").distinct()
+    found = stored(members.join(sets, "doc_id").select("doc_id", "component", "n_shingles", F.explode("shingles").alias("shingle")),
+                   "crowded")
+    uses = found.groupBy("shingle").agg(F.count("*").alias("uses"))
+    place = F.row_number().over(Window.partitionBy("doc_id").orderBy("uses", "shingle"))
+    rare = (found.join(uses, "shingle").withColumn("place", place)
+            .where(f"uses > 1 AND place <= n_shingles - ({percent} * n_shingles + 99) div 100 + 1")
+            .select("doc_id", "component", "n_shingles", F.col("shingle").alias("bucket")))
+    return _across(_shared(rare)).distinct()
+
+
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs whose full shingle sets are similar enough."""
     left = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("left"))
@@ -141,8 +162,8 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
        share a bucket. Each is compared with its bucket's first and last member: links grow with
        the members, not with their square.
     3. A bucket that still spans several components may hide a link between
-       two others. Their members are dealt anew by each two buckets that they have, and small groups
-       are compared member by member.
+       two others. Their members are dealt anew by each two buckets that they have. Small groups
+       are compared member by member, and in larger ones those that share a rare shingle.
     4. Every candidate is verified on the full sets, and components are built from the links.
 
     ``percent`` under 60 needs other band settings. At 75, a pair shares none of the 40 bands with a
@@ -162,7 +183,8 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     links = stored(_verified(pairs, sets, percent), "links")
 
     split = stored(_split(shared, connected_components(links)), "split")
-    more = _with_each_other(split).unionByName(_with_hub(split)).distinct().join(pairs, ["a", "b"], "left_anti")
+    more = (_with_each_other(split).unionByName(_with_rare_shingles(split, sets, percent)).distinct()
+            .join(pairs, ["a", "b"], "left_anti"))
     links = links.unionByName(_verified(more, sets, percent))
 
     grouped = connected_components(links).withColumnRenamed("node", "_class")
