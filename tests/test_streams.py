@@ -107,8 +107,8 @@ def test_hourly_counts_survive_an_event_from_the_future(spark, ws, tmp_path):
     assert sum(r.plays for r in streams.read_play_counts_hourly(spark, table).collect()) == 9 + 1
 
 
-def test_incremental_lists_process_each_file_once(spark, tmp_path):
-    land, out = tmp_path / "land", str(tmp_path / "out")
+def test_incremental_lists_process_each_file_once(spark, ws, tmp_path):
+    land, table = tmp_path / "land", ws.table("list_books_cleaned")
     land.mkdir()
     catalog = spark.createDataFrame(
         [tuple({"asin": "B1", "isbn10": "000000001X", "final_price": "9.5"}.get(c, "")
@@ -120,8 +120,8 @@ def test_incremental_lists_process_each_file_once(spark, tmp_path):
              "books": [{"title": title, "primary_isbn10": "000000001X"}]}]}}
 
     def run():
-        list_streams.run_incremental_list_ingest(spark, str(land), catalog, out, str(tmp_path / "bad"),
-                                                 str(tmp_path / "ckpt"))
+        list_streams.run_incremental_list_ingest(spark, str(land), catalog, table, ws.path("cleaned"),
+                                                 str(tmp_path / "bad"), str(tmp_path / "ckpt"))
 
     (land / "1001.json").write_text(json.dumps(document("FIRST")))
     (land / "1002.json").write_text(json.dumps({"results": None}))
@@ -130,7 +130,7 @@ def test_incremental_lists_process_each_file_once(spark, tmp_path):
     (land / "1003.json").write_text(json.dumps(document("FIRST")))      # a repeated fetch: again
     run()
     run()
-    got = list_streams.read_cleaned(spark, out).collect()
+    got = list_streams.read_cleaned(spark, table).collect()
     assert sorted(r.title for r in got) == ["FIRST", "FIRST"]
     assert got[0].list_id == "3" and got[0].author == "" and got[0].final_price == 9.5
     assert [r.fetch_id for r in spark.read.parquet(str(tmp_path / "bad")).collect()] == [1002]

@@ -257,3 +257,25 @@ def test_sync_catalog_replaces_only_written_dates(spark, ws):
     rows = spark.table(table).collect()
     assert {r.published_date.day: r.title for r in rows} == {1: "T", 2: "T", 3: "NEW"} and len(rows) == 3
     assert len(spark.sql(f"SHOW PARTITIONS {table}").collect()) == 3
+
+
+def test_cleaning_reads_raw_csv_folders(spark, ws, tmp_path):
+    """A short catalogue record is kept; a file with reordered columns stops the job."""
+    raw, lists = tmp_path / "catalog", tmp_path / "lists"
+    raw.mkdir(), lists.mkdir()
+    values = {"asin": "A1", "isbn10": "000000001X", "final_price": "9.5", "rating": "4.5 out of 5"}
+    header = ",".join(schemas.CATALOG_COLUMNS)
+    full = ",".join(values.get(c, "") for c in schemas.CATALOG_COLUMNS)
+    last = max(schemas.CATALOG_COLUMNS.index(c) for c in values)
+    short = ",".join(full.split(",")[:last + 1])
+    (raw / "a.csv").write_text(f"{header}\n{full}\n{short}\n")
+    entry = {"isbn10": "000000001X", "title": 'Two\n""lines""', "published_date": "2024-01-07"}
+    (lists / "2024.csv").write_text("," + ",".join(schemas.RAW_LIST_COLUMNS[1:]) + "\n0,"
+                                    + ",".join(f'"{entry.get(c, "")}"' for c in schemas.RAW_LIST_COLUMNS[1:]) + "\n")
+    table = book_jobs.run_raw_zones_to_cleaned(ws, str(raw), str(lists))
+    got = spark.table(table).collect()
+    assert [(r.title, r.final_price, r.rating2) for r in got] == [('Two\n"lines"', 9.5, "4.5")] * 2
+    (raw / "b.csv").write_text(",".join(reversed(schemas.CATALOG_COLUMNS)) + "\n" + full + "\n")
+    with pytest.raises(Exception, match="(?i)header"):
+        book_jobs.run_raw_zones_to_cleaned(ws, str(raw), str(lists))
+    assert spark.table(table).count() == 2

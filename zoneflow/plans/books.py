@@ -17,11 +17,13 @@ from zoneflow.session import session_conf
 from zoneflow.sinks.csv_snapshot import write_csv_snapshot
 from zoneflow.sinks.zones import REPLACE_ALL, REPLACE_PARTITIONS, sync_catalog
 from zoneflow.sources.archives import land_archives, read_landed_catalog
-from zoneflow.sources.csv_zone import read_list_snapshots
+from zoneflow.sources.csv_zone import read_list_snapshots, read_raw_catalog
 from zoneflow.sources.tables import read_catalog_table
 
 CLEANED_TABLE = "list_books_cleaned"
 CURATED_TABLE = "list_books_curated"
+#: Stands for NULL in raw CSV files.
+NULL_TEXT = "\\N"
 
 
 class NoEditionError(RuntimeError):
@@ -73,12 +75,13 @@ def run_ingest_catalog_archives(ws: Workspace, archives: DataFrame,
     report = ws.spark.read.parquet(report_path)
     quarantine = report.where(F.col("error").isNotNull()).select("archive_id", "file_name", "error")
     quarantine.write.mode("overwrite").parquet(ws.path("quarantine", "catalog-archives"))
-    if report.where(F.col("landed_path").isNotNull()).isEmpty():
+    landed = [r[0] for r in report.where(F.col("landed_path").isNotNull()).select("landed_path").collect()]
+    if not landed:
         records = ws.spark.createDataFrame(
             [], "archive_id bigint, member string, "
             + ", ".join(f"{c} string" for c in schemas.CATALOG_COLUMNS))
     else:
-        records = read_landed_catalog(ws.spark, zone)
+        records = read_landed_catalog(ws.spark, landed)
     return records, ws.spark.read.parquet(ws.path("quarantine", "catalog-archives"))
 
 
@@ -92,6 +95,17 @@ def run_raw_to_cleaned(ws: Workspace, catalog: DataFrame, lists: DataFrame,
     return table
 
 
+def run_raw_zones_to_cleaned(ws: Workspace, catalog_path: str, lists_path: str,
+                             table: str | None = None, path: str | None = None) -> str:
+    """Build the cleaned zone from the two raw folders of CSV files.
+
+    A file whose header differs from the expected columns stops the job before anything
+    is replaced. Empty fields are '', and \\N is NULL.
+    """
+    return run_raw_to_cleaned(ws, read_raw_catalog(ws.spark, catalog_path, null_text=NULL_TEXT),
+                              read_list_snapshots(ws.spark, lists_path, null_text=NULL_TEXT), table, path)
+
+
 def run_cleaned_to_curated(ws: Workspace, cleaned_table: str | None = None,
                            table: str | None = None, path: str | None = None,
                            max_price: float = books.MAX_PRICE,

@@ -4,9 +4,10 @@ Each archive is handled by one task (an archive is one binary value, so
 parallelism comes from the number of archives). The task first verifies the
 whole archive (every member's CRC), so an archive that cannot be opened or
 fully read lands nothing and is reported instead. Readable ``.csv`` members
-are streamed to ``<zone>/<archive_id>/m-<hex of member name>.csv`` with
-bounded memory; the file names are deterministic, so a retried task simply
-rewrites the same files. Parsing the landed CSV is then Spark's own reader.
+are streamed to ``<zone>/<try>/<archive_id>/m-<hex of member name>.csv`` with
+bounded memory. Each try of a task has its own folder, and only the files that
+the report names are read, so a try that was stopped leaves no rows behind.
+Parsing the landed CSV is then Spark's own reader.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from __future__ import annotations
 import io
 import os
 import shutil
+import uuid
 import zipfile
 from collections.abc import Iterator
 
@@ -52,6 +54,7 @@ def _open_output(path: str):
 
 
 def _land_partition(batches: Iterator[pd.DataFrame], zone: str) -> Iterator[pd.DataFrame]:
+    zone = f"{zone}/{uuid.uuid4().hex}"
     for batch in batches:
         out = []
         for archive_id, file_name, content in zip(batch["archive_id"], batch["file_name"],
@@ -92,9 +95,9 @@ def land_archives(archives: DataFrame, zone: str) -> DataFrame:
     return src.mapInPandas(lambda it: _land_partition(it, zone), LANDING_SCHEMA)
 
 
-def read_landed_catalog(spark: SparkSession, zone: str) -> DataFrame:
-    """Read the landed members: archive_id, member, then the 14 catalogue columns."""
-    df = read_csv_zone(spark, zone, schemas.CATALOG_COLUMNS)
+def read_landed_catalog(spark: SparkSession, files: list[str]) -> DataFrame:
+    """Read landed members (``landed_path`` of the report): archive_id, member, then the 14 catalogue columns."""
+    df = read_csv_zone(spark, files, schemas.CATALOG_COLUMNS)
     path = F.col("_metadata.file_path")
     landed = r"/(-?[0-9]+)/m-([0-9a-f]*)\.csv$"  # <archive_id>/m-<hex of member name>.csv
     archive_id = F.regexp_extract(path, landed, 1).try_cast("bigint")

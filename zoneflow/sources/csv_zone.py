@@ -5,6 +5,7 @@ from __future__ import annotations
 import csv
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from zoneflow import schemas
@@ -17,7 +18,7 @@ def csv_read_options(multi_line: bool = True) -> dict[str, str]:
     across tasks, so turn it off for large single-line inputs to get split reads.
     ``enforceSchema=false`` checks every file's header against the declared
     names, so a file with reordered columns fails instead of being read by
-    position.
+    position. A record with too few fields is kept; the missing ones are empty.
     """
     return {
         "header": "true",
@@ -27,7 +28,7 @@ def csv_read_options(multi_line: bool = True) -> dict[str, str]:
         "multiLine": "true" if multi_line else "false",
         "recursiveFileLookup": "true",
         "enforceSchema": "false",
-        "mode": "FAILFAST",
+        "mode": "PERMISSIVE",
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
         "encoding": "UTF-8",
@@ -51,14 +52,14 @@ def first_file_header(spark: SparkSession, path: str) -> list[str]:
 
 def read_csv_zone(spark: SparkSession, path: str | list[str], columns: list[str] | None = None,
                   index_column: str | None = None, multi_line: bool = True,
-                  empty_as_text: bool = True) -> DataFrame:
+                  empty_as_text: bool = True, null_text: str | None = None) -> DataFrame:
     """Read every CSV file under ``path`` (nested folders included) as text.
 
     ``columns`` are the expected header names, in order; by default they are
     the header of the first file, so every other file must match it. If
     ``index_column`` is given, the first header name is expected to be empty
     and that column is renamed to ``index_column``. Empty fields read as ''
-    when ``empty_as_text`` (a text zone has no NULLs).
+    when ``empty_as_text`` (a text zone has no NULLs). Fields equal to ``null_text`` are then NULL.
     """
     if columns is None:
         found = first_file_header(spark, path if isinstance(path, str) else path[0])
@@ -72,15 +73,19 @@ def read_csv_zone(spark: SparkSession, path: str | list[str], columns: list[str]
     df = reader.csv(path).toDF(*columns)
     if empty_as_text:
         df = df.na.fill("")
+    if null_text is not None:
+        df = df.select(*(F.nullif(F.col(c), F.lit(null_text)).alias(c) for c in df.columns))
     return df
 
 
-def read_list_snapshots(spark: SparkSession, path: str | list[str], multi_line: bool = True) -> DataFrame:
+def read_list_snapshots(spark: SparkSession, path: str | list[str], multi_line: bool = True,
+                        null_text: str | None = None) -> DataFrame:
     """Raw list snapshots: an unnamed index column, then the nine list columns."""
     return read_csv_zone(spark, path, schemas.RAW_LIST_COLUMNS, index_column="row_index",
-                         multi_line=multi_line)
+                         multi_line=multi_line, null_text=null_text)
 
 
-def read_raw_catalog(spark: SparkSession, path: str | list[str], multi_line: bool = True) -> DataFrame:
+def read_raw_catalog(spark: SparkSession, path: str | list[str], multi_line: bool = True,
+                     null_text: str | None = None) -> DataFrame:
     """The raw retail catalogue: fourteen text columns."""
-    return read_csv_zone(spark, path, schemas.CATALOG_COLUMNS, multi_line=multi_line)
+    return read_csv_zone(spark, path, schemas.CATALOG_COLUMNS, multi_line=multi_line, null_text=null_text)

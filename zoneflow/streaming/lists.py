@@ -15,17 +15,26 @@ from pyspark.sql import DataFrame, SparkSession
 from zoneflow import schemas
 from zoneflow.operators import books
 from zoneflow.sources.documents import with_fetch_id
-from zoneflow.streaming.sinks import write_batch
+from zoneflow.streaming.sinks import insert_batch, read_table_fresh, write_batch
+
+#: Batch number of cleaned rows that a full build put into the table; those of streams start at 0.
+FULL_BUILD = -1
+
+
+def start_cleaned_table(catalog: DataFrame, lists: DataFrame, table: str, path: str) -> None:
+    """Fill the cleaned table with all landed list snapshots, so that later runs add to them."""
+    insert_batch(books.raw_to_cleaned(catalog, lists), table, path, FULL_BUILD, "published_date")
 
 
 def run_incremental_list_ingest(spark: SparkSession, landing: str, catalog: DataFrame,
-                                target: str, quarantine: str, checkpoint: str,
+                                table: str, path: str, quarantine: str, checkpoint: str,
                                 files_per_trigger: int | None = None) -> None:
     """Clean whatever documents have landed since the last run, then stop.
 
     Valid documents are flattened (one row per list entry, as the snapshot
     job does), joined and typed against the static catalogue and appended to
-    ``target``; documents without results, date or lists go to ``quarantine``.
+    the cleaned ``table`` (at ``path``), where the curation job finds them by
+    name; documents without results, date or lists go to ``quarantine``.
     """
     reader = (spark.readStream.schema(schemas.LIST_DOCUMENT).option("multiLine", "true")
               .option("recursiveFileLookup", "true"))
@@ -37,12 +46,12 @@ def run_incremental_list_ingest(spark: SparkSession, landing: str, catalog: Data
         write_batch(books.invalid_documents(batch), quarantine, batch_id)
         snapshot = books.list_snapshot(batch)
         cleaned = books.raw_to_cleaned(catalog, snapshot)
-        write_batch(cleaned, target, batch_id)
+        insert_batch(cleaned, table, path, batch_id, "published_date")
 
     query = (stream.writeStream.queryName("incremental_list_ingest").foreachBatch(handle)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
 
 
-def read_cleaned(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.parquet(target).select(*[f.name for f in schemas.CLEANED.fields])
+def read_cleaned(spark: SparkSession, table: str) -> DataFrame:
+    return read_table_fresh(spark, table).select(*[f.name for f in schemas.CLEANED.fields])
