@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import json
+
+from zoneflow import schemas
 from zoneflow.__main__ import available_jobs, main
 
 
@@ -11,3 +14,18 @@ def test_cli_writes_job_output(spark, sf001, tmp_path):
     assert main(["quality_gate", sf001, "--output", out]) == 0
     rows = spark.read.parquet(out).collect()
     assert sorted(r.table_name for r in rows) == ["artists", "songplays", "songs", "time", "users"]
+
+
+def test_cli_loads_landed_files(spark, tmp_path):
+    """One made-up play of one song, landed as JSON files."""
+    event = {"page": "NextSong", "artist": "A", "song": "S", "length": 10.5, "userId": 1, "sessionId": 2,
+             "itemInSession": 0, "ts": 1704067200000, "level": "free"}
+    song = {"song_id": "S1", "title": "S", "artist_id": "A1", "artist_name": "A", "duration": 10.5, "year": 2000}
+    for folder, record, schema in (("log_data", event, schemas.PLAY_EVENTS), ("song_data", song, schemas.SONG_CATALOG)):
+        assert set(record) <= set(schema.names)
+        (tmp_path / folder).mkdir()
+        (tmp_path / folder / "a.json").write_text(json.dumps(record))
+    out = str(tmp_path / "report")
+    assert main(["load_star_schema", str(tmp_path), "--output", out]) == 0
+    assert {r.table_name: r.row_count for r in spark.read.parquet(out).collect()} == {
+        "songplays": 1, "users": 1, "songs": 1, "artists": 1, "time": 1}

@@ -4,8 +4,8 @@
         --output /data/reports/pick
     python -m zoneflow quality_gate /data/landed --master "local[8]" --show 20
 
-The job is any public function of ``zoneflow.jobs.books`` or
-``zoneflow.jobs.star``. Its result is written as Parquet to ``--output``
+The job is any public function of ``zoneflow.jobs.books``, ``zoneflow.jobs.star``
+or, for folders of landed files, ``zoneflow.jobs.landed``. Its result is written as Parquet to ``--output``
 (replacing what is there) or shown on the console.
 """
 
@@ -14,13 +14,13 @@ from __future__ import annotations
 import argparse
 import sys
 
-from zoneflow.jobs import books, star
+from zoneflow.jobs import books, landed, star
 from zoneflow.session import build_session
 
 
 def available_jobs() -> dict:
     jobs = {}
-    for module in (books, star):
+    for module in (books, star, landed):
         for name in dir(module):
             fn = getattr(module, name)
             if not name.startswith("_") and callable(fn) and getattr(fn, "__module__", "") == module.__name__:
@@ -33,7 +33,7 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="zoneflow", description=__doc__,
                                      formatter_class=argparse.RawDescriptionHelpFormatter)
     parser.add_argument("job", choices=sorted(jobs))
-    parser.add_argument("data_dir", help="folder with one <table>.parquet per input table")
+    parser.add_argument("data_dir", help="folder with one <table>.parquet per input table, or with landed files")
     parser.add_argument("--output", help="write the result here as Parquet")
     parser.add_argument("--show", type=int, default=20, help="rows to print without --output")
     parser.add_argument("--master", help="Spark master (default: from spark-submit)")
