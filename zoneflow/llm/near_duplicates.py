@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from zoneflow.llm.components import connected_components
@@ -16,7 +16,7 @@ from zoneflow.llm.words import chain, long_lists, mix, shingles, slices, split_w
 BANDS, BAND_ROWS = 40, 4
 #: A prime, so that "start + k * step" visits every slot once.
 SLOTS = 163
-#: Members of a split bucket that are compared with each other; in larger ones, only with the first and last.
+#: Members of a split bucket that are compared with each other; those of larger ones are searched by their rare shingles.
 PAIRWISE = 12
 
 _U = np.uint64
@@ -117,6 +117,33 @@ def _with_each_other(rows: DataFrame) -> DataFrame:
             .select("a", "b"))
 
 
+def _with_rare_shingles(rows: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs across components among the members of larger buckets, complete for ``percent``.
+
+    Each set is ordered from its rarest shingle on. Sets of n and m shingles that are similar enough share
+    percent * (n + m) / (100 + percent) or more, and all of them come at or after the first shared one. So that one
+    has a place near the start of both sets, nearest in the smaller. What a whole crowd has in common
+    comes later and brings no pairs.
+    """
+    members = rows.where(F.col("members") > PAIRWISE).select("doc_id", "component", "n_shingles").distinct()
+    found = stored(members.join(sets, "doc_id").select("doc_id", "component", "n_shingles", F.explode("shingles").alias("shingle")),
+                   "crowded")
+    uses = found.groupBy("shingle").agg(F.count("*").alias("uses")).where("uses > 1")
+    place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.coalesce("uses", F.lit(1)), "shingle"))
+    rare = (found.join(uses, "shingle", "left").withColumn("after", F.col("n_shingles") - place + 1)
+            .where(f"uses > 1 AND 100 * after >= {percent} * n_shingles")
+            .select("doc_id", "component", "n_shingles", "after", F.col("shingle").alias("bucket")))
+    rare = stored(_shared(rare).select("doc_id", "component", "n_shingles", "after", "bucket"), "rare")
+    small = (rare.where(f"{100 + percent} * after >= {2 * percent} * n_shingles")
+             .select("bucket", F.col("doc_id").alias("_s"), F.col("component").alias("_a"), F.col("n_shingles").alias("_n"),
+                     F.col("after").alias("_i")))
+    large = rare.select("bucket", F.col("doc_id").alias("_l"), F.col("component").alias("_b"), F.col("n_shingles").alias("_m"),
+                        F.col("after").alias("_j"))
+    return (small.join(large, "bucket")
+            .where(f"(_n < _m OR _n = _m AND _s < _l) AND _a != _b AND {100 + percent} * least(_i, _j) >= {percent} * (_n + _m)")
+            .select(F.least("_s", "_l").alias("a"), F.greatest("_s", "_l").alias("b")).distinct())
+
+
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs whose full shingle sets are similar enough."""
     left = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("left"))
@@ -141,8 +168,8 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
        share a bucket. Each is compared with its bucket's first and last member: links grow with
        the members, not with their square.
     3. A bucket that still spans several components may hide a link between
-       two others. Their members are dealt anew by each two buckets that they have, and small groups
-       are compared member by member.
+       two others. Their members are dealt anew by each two buckets that they have. Small groups
+       are compared member by member, and in larger ones those that share a rare shingle.
     4. Every candidate is verified on the full sets, and components are built from the links.
 
     ``percent`` under 60 needs other band settings. At 75, a pair shares none of the 40 bands with a
@@ -162,7 +189,8 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     links = stored(_verified(pairs, sets, percent), "links")
 
     split = stored(_split(shared, connected_components(links)), "split")
-    more = _with_each_other(split).unionByName(_with_hub(split)).distinct().join(pairs, ["a", "b"], "left_anti")
+    more = (_with_each_other(split).unionByName(_with_rare_shingles(split, sets, percent)).distinct()
+            .join(pairs, ["a", "b"], "left_anti"))
     links = links.unionByName(_verified(more, sets, percent))
 
     grouped = connected_components(links).withColumnRenamed("node", "_class")
