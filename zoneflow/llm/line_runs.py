@@ -18,8 +18,8 @@ MIN_WORDS = 50
 
 
 def _n_words(line: Column) -> Column:
-    """Words of a trimmed line that is not empty: its single spaces and one more."""
-    return F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit(""))) + 1
+    """Words of a line: its runs of characters other than ASCII white space."""
+    return F.regexp_count(line, F.lit(r"[^\x20\x09-\x0D]+"))
 
 
 def _doubled(values: str, half: int, join: Callable[[Column, Column], Column]) -> Column:
@@ -76,6 +76,7 @@ def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     df = docs.select("doc_id", F.filter(line, lambda x: x["line"] != "").alias("_line"))
     df = df.select("doc_id", F.transform("_line", lambda x: F.struct(
         x["at"].alias("at"), F.xxhash64(x["line"]).alias("id"), _n_words(x["line"]).alias("words"))).alias("_line"))
+    df = df.withColumn("_line", F.filter("_line", lambda x: x["words"] > 0))
     df = _prefix_names(df, "_line", min_words, "_down")
     df = _prefix_names(df.withColumn("_line", F.reverse("_line")), "_line", min_words, "_up")
     ups = F.transform("_up", lambda s: F.struct(s["last"].alias("first"), s["first"].alias("last"),
