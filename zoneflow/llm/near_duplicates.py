@@ -108,12 +108,12 @@ def _with_hub(rows: DataFrame) -> DataFrame:
             .select("pair.*").where("a < b"))
 
 
-def _with_each_other(rows: DataFrame) -> DataFrame:
-    """Pairs across components within buckets of at most PAIRWISE members."""
+def _with_each_other(rows: DataFrame, percent: int) -> DataFrame:
+    """Pairs across components within buckets of at most PAIRWISE members, if their sizes allow a link."""
     few = rows.where(F.col("members") <= PAIRWISE)
     left = few.select("bucket", F.col("doc_id").alias("a"), F.col("component").alias("_a"), F.col("n_shingles").alias("_n"))
     right = few.select("bucket", F.col("doc_id").alias("b"), F.col("component").alias("_b"), F.col("n_shingles").alias("_m"))
-    return (left.join(right, "bucket").where("a < b AND _a != _b AND 4 * least(_n, _m) >= 3 * greatest(_n, _m)")
+    return (left.join(right, "bucket").where(f"a < b AND _a != _b AND 100 * least(_n, _m) >= {percent} * greatest(_n, _m)")
             .select("a", "b"))
 
 
@@ -189,7 +189,7 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     links = stored(_verified(pairs, sets, percent), "links")
 
     split = stored(_split(shared, connected_components(links)), "split")
-    more = (_with_each_other(split).unionByName(_with_rare_shingles(split, sets, percent)).distinct()
+    more = (_with_each_other(split, percent).unionByName(_with_rare_shingles(split, sets, percent)).distinct()
             .join(pairs, ["a", "b"], "left_anti"))
     links = links.unionByName(_verified(more, sets, percent))
 
