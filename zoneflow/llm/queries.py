@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zoneflow.llm import (decontamination, fingerprints, language_model, languages, line_runs, near_duplicates, packing,
-                          personal_data, resampling, toxicity)
+from zoneflow.llm import (bucket_sampling, decontamination, fingerprints, language_model, languages, line_runs,
+                          middle_filling, near_duplicates, packing, personal_data, resampling, token_counts, toxicity)
 from zoneflow.llm.samples import labelled_sample
 from zoneflow.sources.tables import read_table
 
@@ -105,3 +105,21 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     scores = language_model.score_documents(docs, language_model.fit_language_model(docs.where(_fold(7) != 2)))
     return scores.withColumn("held_out", _fold(7) == 2).select(
         "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def middle_filling_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document cut at two line ends, with its middle moved to the end; texts as checksums, with that of the way back."""
+    moved = middle_filling.move_middle(read_table(spark, data_dir, "documents"), seed=7)
+    return moved.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                        F.sha2(middle_filling.restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
+
+
+def document_token_counts(spark: SparkSession, data_dir: str, limit: int = 512) -> DataFrame:
+    """The size of each document in bytes and in byte-level BPE tokens, and whether it has more than ``limit``."""
+    counts = token_counts.count_tokens(read_table(spark, data_dir, "documents"), tokenizer_text())
+    return counts.withColumn("over_limit", F.col("n_tokens") > limit)
+
+
+def benchmark_like_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A tenth of the documents with 20 words or more, drawn for their likeness to the benchmark's texts."""
+    return bucket_sampling.draw_like(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"), percent=10)
