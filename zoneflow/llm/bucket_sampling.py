@@ -26,10 +26,21 @@ _automata: dict[int, ahocorasick.Automaton] = {}
 
 
 def frequent_words(docs: DataFrame, n: int = DICTIONARY) -> list[bytes]:
-    """The ``n`` most frequent words of all texts, as the scan sees them."""
-    found = (docs.select(F.explode(F.split("text", r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")).alias("word"))
-             .where(F.octet_length("word").between(1, LONGEST)).groupBy("word").agg(F.count("*").alias("n")))
-    return [r.word.encode().translate(_SEEN) for r in found.orderBy(F.desc("n"), "word").limit(n).collect()]
+    """Up to ``n`` words of all texts, as the scan sees them: those over the lowest frequency that so many have.
+
+    The frequency comes from a short table of logarithmic steps, so the driver gets the chosen words and no others.
+    """
+    step = F.floor(8 * F.log2("n"))
+    found = stored(docs.select(F.explode(F.split("text", r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")).alias("word"))
+                   .where(F.octet_length("word").between(1, LONGEST)).groupBy("word").agg(F.count("*").alias("n"))
+                   .where("n > 1").withColumn("step", step), "word-counts")
+    left, lowest = n, None
+    for row in found.groupBy("step").agg(F.count("*").alias("words")).orderBy(F.desc("step")).collect():
+        left -= row.words
+        if left < 0:
+            break
+        lowest = row.step
+    return sorted({r.word.encode().translate(_SEEN) for r in found.where(F.col("step") >= lowest).select("word").collect()})
 
 
 def automaton(words: list[bytes]) -> ahocorasick.Automaton:
