@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zoneflow.llm.components import connected_components
@@ -18,6 +18,8 @@ BANDS, BAND_ROWS = 40, 4
 SLOTS = 163
 #: Members of a split bucket that are compared with each other; those of larger ones are searched by their rare shingles.
 PAIRWISE = 12
+#: Slots of the table that tells rare shingles from common ones.
+USE_SLOTS = 1 << 20
 
 _U = np.uint64
 
@@ -117,30 +119,76 @@ def _with_each_other(rows: DataFrame, percent: int) -> DataFrame:
             .select("a", "b"))
 
 
+def _shingle_use(crowd: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """For each slot of a fixed table: the uses of the shingles that fall into it, and whether several components have one."""
+    def used(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        n, low, high = np.zeros(USE_SLOTS, np.int64), np.full(USE_SLOTS, np.iinfo(np.int64).max), np.full(USE_SLOTS, np.iinfo(np.int64).min)
+        for batch in batches:
+            slot = _slot(batch.column("shingles").flatten())
+            part = np.repeat(batch.column("part").to_numpy(), batch.column("n_shingles").to_numpy())
+            n += np.bincount(slot, minlength=USE_SLOTS)
+            np.minimum.at(low, slot, part)
+            np.maximum.at(high, slot, part)
+        seen = np.flatnonzero(n)
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in (seen, n[seen], low[seen], high[seen])], names=["slot", "n", "low", "high"])
+
+    table = (crowd.select("shingles", "n_shingles", F.xxhash64("component").alias("part"))
+             .mapInArrow(used, "slot bigint, n bigint, low bigint, high bigint").groupBy("slot")
+             .agg(F.sum("n").alias("n"), (F.min("low") < F.max("high")).alias("spans")).toArrow())
+    uses, spans = np.zeros(USE_SLOTS, np.int64), np.zeros(USE_SLOTS, bool)
+    uses[table["slot"].to_numpy()], spans[table["slot"].to_numpy()] = table["n"].to_numpy(), table["spans"].to_numpy()
+    return uses, spans
+
+
+def _slot(shingles: pa.Array) -> np.ndarray:
+    return (shingles.to_numpy().view(_U) % _U(USE_SLOTS)).astype(np.int64)
+
+
+def _rare_shingles(crowd: DataFrame, percent: int) -> DataFrame:
+    """The shingles of each set that can be the first one it shares with a similar set, from its rarest on.
+
+    All sets are ordered alike: by the uses of a shingle's slot, then by the shingle. So the order is complete
+    whatever the table says, and what a whole crowd has in common comes last. ``after`` is the number of shingles
+    from this one on. Shingles that only one component has bring no new link.
+    """
+    uses, spans = _shingle_use(crowd)
+
+    def rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            shingles, n = batch.column("shingles").flatten(), batch.column("n_shingles").to_numpy()
+            row, slot = np.repeat(np.arange(len(n)), n), _slot(shingles)
+            order = np.lexsort((shingles.to_numpy(), uses[slot], row))
+            after = np.cumsum(n)[row] - np.arange(len(row))
+            order, row, after = (x[(100 * after >= percent * n[row]) & spans[slot[order]]] for x in (order, row, after))
+            yield pa.RecordBatch.from_arrays(
+                [*(batch.column(c).take(pa.array(row)) for c in ("doc_id", "component", "n_shingles")), pa.array(after),
+                 shingles.take(pa.array(order))], names=["doc_id", "component", "n_shingles", "after", "bucket"])
+
+    kind = crowd.schema["doc_id"].dataType.simpleString()
+    return crowd.mapInArrow(rare, f"doc_id {kind}, component {kind}, n_shingles bigint, after bigint, bucket bigint")
+
+
 def _with_rare_shingles(rows: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Pairs across components among the members of larger buckets, complete for ``percent``.
 
-    Each set is ordered from its rarest shingle on. Sets of n and m shingles that are similar enough share
-    percent * (n + m) / (100 + percent) or more, and all of them come at or after the first shared one. So that one
-    has a place near the start of both sets, nearest in the smaller. What a whole crowd has in common
-    comes later and brings no pairs.
+    Sets of n and m shingles that are similar enough share percent * (n + m) / (100 + percent) or more, and all
+    of them come at or after the first shared one. So that one has a place near the start of both sets, nearest in
+    the smaller. The largest component of a shingle is never compared with itself.
     """
     members = rows.where(F.col("members") > PAIRWISE).select("doc_id", "component", "n_shingles").distinct()
-    found = stored(members.join(sets, "doc_id").select("doc_id", "component", "n_shingles", F.explode("shingles").alias("shingle")),
-                   "crowded")
-    uses = found.groupBy("shingle").agg(F.count("*").alias("uses")).where("uses > 1")
-    place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.coalesce("uses", F.lit(1)), "shingle"))
-    rare = (found.join(uses, "shingle", "left").withColumn("after", F.col("n_shingles") - place + 1)
-            .where(f"uses > 1 AND 100 * after >= {percent} * n_shingles")
-            .select("doc_id", "component", "n_shingles", "after", F.col("shingle").alias("bucket")))
-    rare = stored(_shared(rare).select("doc_id", "component", "n_shingles", "after", "bucket"), "rare")
+    crowd = stored(members.join(sets, "doc_id").select("doc_id", "component", "n_shingles", "shingles"), "crowded")
+    rare = stored(_rare_shingles(crowd, percent), "rare")
+    largest = (rare.groupBy("bucket", "component").agg(F.count("*").alias("_n")).groupBy("bucket")
+               .agg(F.max_by("component", "_n").alias("_largest"), F.count("*").alias("_parts")).where("_parts > 1").drop("_parts"))
+    rare = stored(rare.join(largest, "bucket").withColumn("_in", F.col("component") == F.col("_largest")).drop("_largest"), "shared")
     small = (rare.where(f"{100 + percent} * after >= {2 * percent} * n_shingles")
              .select("bucket", F.col("doc_id").alias("_s"), F.col("component").alias("_a"), F.col("n_shingles").alias("_n"),
-                     F.col("after").alias("_i")))
+                     F.col("after").alias("_i"), "_in"))
     large = rare.select("bucket", F.col("doc_id").alias("_l"), F.col("component").alias("_b"), F.col("n_shingles").alias("_m"),
-                        F.col("after").alias("_j"))
-    return (small.join(large, "bucket")
-            .where(f"(_n < _m OR _n = _m AND _s < _l) AND _a != _b AND {100 + percent} * least(_i, _j) >= {percent} * (_n + _m)")
+                        F.col("after").alias("_j"), F.col("_in").alias("_also"))
+    met = (small.where("NOT _in").join(large, "bucket")
+           .unionByName(small.where("_in").join(large.where("NOT _also"), "bucket")))
+    return (met.where(f"(_n < _m OR _n = _m AND _s < _l) AND _a != _b AND {100 + percent} * least(_i, _j) >= {percent} * (_n + _m)")
             .select(F.least("_s", "_l").alias("a"), F.greatest("_s", "_l").alias("b")).distinct())
 
 
