@@ -4,8 +4,12 @@ from __future__ import annotations
 
 import json
 
+import pytest
+
 from zoneflow import schemas
 from zoneflow.__main__ import available_jobs, main
+from zoneflow.jobs import books
+from zoneflow.jobs.stages import MissingStageError
 
 
 def test_cli_writes_job_output(spark, sf001, tmp_path):
@@ -29,3 +33,25 @@ def test_cli_loads_landed_files(spark, tmp_path):
     assert main(["load_star_schema", str(tmp_path), "--output", out]) == 0
     assert {r.table_name: r.row_count for r in spark.read.parquet(out).collect()} == {
         "songplays": 1, "users": 1, "songs": 1, "artists": 1, "time": 1}
+
+
+def test_weekly_stages_meet_in_named_tables(spark, sf001, tmp_path):
+    def run(stage):
+        out = str(tmp_path / stage)
+        assert main([stage, sf001, "--database", "weekly_cli", "--root", str(tmp_path / "root"), "--output", out]) == 0
+        return tuple(spark.read.parquet(out).first())
+
+    for stage in ("clean", "curate", "pick"):
+        with pytest.raises(MissingStageError):
+            run(stage)
+    assert not spark.catalog.listTables("weekly_cli")
+    done = [run(stage) for stage in ("unpack", "ingest", "clean", "curate", "pick")]
+    assert [run(stage) for stage in ("unpack", "ingest", "clean", "curate", "pick")] == done
+    picked = [r.isbn10 for r in books.weekly_pick(spark, sf001).collect()]
+    assert done[-1][1:] == (len(picked), picked[0] if picked else None)
+
+
+def test_stages_need_a_database(capsys):
+    with pytest.raises(SystemExit):
+        main(["ingest", "somewhere"])
+    assert "--database" in capsys.readouterr().err

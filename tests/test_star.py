@@ -182,3 +182,16 @@ def test_star_schema_job_rerun_gives_same_tables(spark, ws, tmp_path):
              star_jobs.load_star_schema(ws, str(events), str(tmp_path / "song_data")).collect()}
     assert first == again == {"songplays": 3, "users": 2, "songs": 2, "artists": 1, "time": 3}
     assert spark.table(ws.table("staging_events")).count() == 3
+
+
+def test_rejected_star_schema_leaves_the_old_tables(spark, ws, tmp_path):
+    events, songs = tmp_path / "log_data", tmp_path / "song_data"
+    events.mkdir(), songs.mkdir()
+    (events / "a.json").write_text(json.dumps(play(1000)))
+    (songs / "s.json").write_text(json.dumps(song("S1")))
+    star_jobs.load_star_schema(ws, str(events), str(songs))
+    before = {name: spark.table(ws.table(name)).collect() for name in quality.STAR_TABLES}
+    (events / "b.json").write_text(json.dumps(play(2000, item=1) | {"userId": None}))
+    with pytest.raises(quality.QualityCheckError):
+        star_jobs.load_star_schema(ws, str(events), str(songs))
+    assert {name: spark.table(ws.table(name)).collect() for name in quality.STAR_TABLES} == before

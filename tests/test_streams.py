@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from zoneflow import schemas
 from zoneflow.operators import star
+from zoneflow.plans import books as book_jobs
 from zoneflow.streaming import events as streams
 from zoneflow.streaming import lists as list_streams
 from zoneflow.streaming.sinks import append_new_keys, read_table_fresh
@@ -165,3 +166,30 @@ def test_crash_after_write_then_restart_writes_once(spark, ws, tmp_path):
     run(sink)  # the restart replays the uncommitted batch
     assert calls[0] == 0
     assert streams.read_deduped_events(spark, table).count() == 10
+
+
+def test_full_and_incremental_cleaning_share_one_table(spark, ws, tmp_path):
+    """Built, added to, built again and added to: the curated books are those of one batch over everything."""
+    land = tmp_path / "land"
+    land.mkdir()
+    offers = [{"asin": f"B{i}", "isbn10": f"00000000{i}X", "final_price": "9.5", "rating": "4 of 5", "reviews_count": "20000"} for i in range(4)]
+    catalog = spark.createDataFrame([tuple(r.get(c, "") for c in schemas.CATALOG_COLUMNS) for r in offers], schemas.RAW_CATALOG)
+    entry = {"isbn10": "000000000X", "title": "OLD", "published_date": "2024-01-07"}
+    lists = spark.createDataFrame([tuple(entry.get(c, "") for c in schemas.RAW_LIST_COLUMNS)], ", ".join(f"{c} string" for c in schemas.RAW_LIST_COLUMNS))
+    table, documents = ws.table(book_jobs.CLEANED_TABLE), []
+
+    def build():
+        assert book_jobs.run_raw_to_cleaned(ws, catalog, lists) == table
+
+    def add(number):
+        books = [{"title": f"NEW{number}", "primary_isbn10": f"00000000{number}X"}]
+        documents.append((number, {"published_date": "2024-01-07", "lists": [{"list_id": 3, "books": books}]}))
+        (land / f"{number}.json").write_text(json.dumps({"results": documents[-1][1]}))
+        list_streams.run_incremental_list_ingest(spark, str(land), catalog, table, ws.path("cleaned"), str(tmp_path / "bad"), str(tmp_path / "ckpt"))
+
+    build(), add(1), build(), add(2), build()
+    assert sorted(r.title for r in list_streams.read_cleaned(spark, table).collect()) == ["NEW1", "NEW2", "OLD"]
+    curated = spark.table(book_jobs.run_cleaned_to_curated(ws))
+    assert sorted(r.title for r in curated.collect()) == ["NEW1", "NEW2", "OLD"]
+    add(3)
+    assert spark.table(book_jobs.run_cleaned_to_curated(ws)).count() == 4

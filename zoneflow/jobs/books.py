@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zoneflow import schemas
-from zoneflow.operators import books, catalog, list_stats
+from zoneflow.jobs import stages
+from zoneflow.operators import book_identity, books, catalog, list_stats, near_titles
 from zoneflow.plans import books as book_jobs
 from zoneflow.plans.backfill import run_backfill_weekly_picks
 from zoneflow.plans.catalog_merge import run_upsert_catalog
@@ -17,6 +18,7 @@ from zoneflow.sinks.zones import REPLACE_ALL, REPLACE_PARTITIONS, create_externa
     sync_catalog, write_partitioned_parquet
 from zoneflow.sources.csv_zone import read_list_snapshots
 from zoneflow.sources.tables import read_table
+from zoneflow.streaming.lists import read_cleaned
 
 
 def _editions(spark, data_dir):
@@ -107,8 +109,7 @@ def regex_extract_rating(spark: SparkSession, data_dir: str) -> DataFrame:
 def raw_to_cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and register the cleaned zone, then read it by name."""
     ws = Workspace.create(spark, "raw_to_cleaned")
-    table = book_jobs.run_raw_to_cleaned(ws, _catalog(spark, data_dir), _lists(spark, data_dir))
-    return spark.table(table)
+    return read_cleaned(spark, book_jobs.run_raw_to_cleaned(ws, _catalog(spark, data_dir), _lists(spark, data_dir)))
 
 
 def write_partitioned_parquet_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -205,6 +206,18 @@ def weekly_pick(spark: SparkSession, data_dir: str, run_date: str | None = None)
                                      run_date or book_jobs.default_run_date(docs))
 
 
+def weekly_stages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weekly job as its five separate stages; no rows if no edition is due."""
+    ws = Workspace.create(spark, "weekly_stages")
+    done = spark.createDataFrame([], "stage string, rows bigint, isbn10 string")
+    try:
+        for stage in stages.STAGES.values():
+            done = done.unionByName(stage(ws, data_dir))
+    except book_jobs.NoEditionError:
+        pass
+    return done
+
+
 def backfill_weekly_picks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the weekly run for every landed edition in date order."""
     ws = Workspace.create(spark, "backfill_weekly_picks")
@@ -309,3 +322,15 @@ def price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     landed = _catalog(spark, data_dir).select(*schemas.CATALOG_COLUMNS).unionByName(
         records.select(*schemas.CATALOG_COLUMNS))
     return catalog.price_changes(landed)
+
+
+# ------------------------------------------------------------ matching without exact ISBNs
+
+def resolve_books(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Books with all their ISBNs, list entries and offers, also where ISBNs are misspelt, missing or differ."""
+    return book_identity.resolve_books(_lists(spark, data_dir), _catalog(spark, data_dir))
+
+
+def near_title_offers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offers with the same or nearly the same title for listed books whose ISBN the catalogue lacks."""
+    return near_titles.near_title_offers(_lists(spark, data_dir), _catalog(spark, data_dir))

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zoneflow import schemas
-from zoneflow.operators import listening, play_stats, quality, star, user_agents
+from zoneflow.operators import listening, play_stats, profiles, quality, star, upgrades, user_agents
+from zoneflow.operators import similar_artists as similar
 from zoneflow.plans import star as star_jobs
 from zoneflow.plans.workspace import Workspace
 from zoneflow.sources.tables import read_table
@@ -281,3 +282,19 @@ def recover_unmatched_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     table, events, songs = ws.table("songplays"), _events(spark, data_dir), _songs(spark, data_dir)
     star_jobs.load_fact(ws, table, events, songs)
     return star_jobs.add_recovered_plays(ws, table, events, songs)
+
+
+def similar_artists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each played artist the ten others whose listeners overlap most."""
+    return similar.similar_artists(_fact(spark, data_dir))
+
+
+def predict_upgrades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chance that each free listener turns to the paid level in the last 30 days of the log."""
+    return upgrades.predict_upgrades(_events(spark, data_dir))
+
+
+def plays_with_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact rows with the name, gender and level that their user had at that time."""
+    plays = profiles.profile_plays(_events(spark, data_dir))
+    return profiles.with_profiles(_fact(spark, data_dir), profiles.user_versions(profiles.daily_profiles(plays)))

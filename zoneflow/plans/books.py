@@ -15,13 +15,16 @@ from zoneflow.operators import books
 from zoneflow.plans.workspace import Workspace
 from zoneflow.session import session_conf
 from zoneflow.sinks.csv_snapshot import write_csv_snapshot
-from zoneflow.sinks.zones import REPLACE_ALL, REPLACE_PARTITIONS, sync_catalog
+from zoneflow.sinks.zones import publish_table
 from zoneflow.sources.archives import land_archives, read_landed_catalog
 from zoneflow.sources.csv_zone import read_list_snapshots, read_raw_catalog
 from zoneflow.sources.tables import read_catalog_table
+from zoneflow.streaming.sinks import insert_batch
 
 CLEANED_TABLE = "list_books_cleaned"
 CURATED_TABLE = "list_books_curated"
+#: Batch number of the cleaned rows of full builds; those of the incremental job start at 0.
+FULL_BUILD = -1
 #: Stands for NULL in raw CSV files.
 NULL_TEXT = "\\N"
 
@@ -87,11 +90,13 @@ def run_ingest_catalog_archives(ws: Workspace, archives: DataFrame,
 
 def run_raw_to_cleaned(ws: Workspace, catalog: DataFrame, lists: DataFrame,
                        table: str | None = None, path: str | None = None) -> str:
-    """Build the cleaned zone; a rerun replaces only the dates it writes."""
+    """Build the cleaned zone; a rerun replaces only the dates it writes.
+
+    The incremental job adds to the same table. Its rows belong to the batches of its stream, and
+    stay when the zone is built again. Read the table with :func:`zoneflow.streaming.lists.read_cleaned`.
+    """
     table = table or ws.table(CLEANED_TABLE)
-    path = path or ws.path("cleaned")
-    cleaned = books.raw_to_cleaned(catalog, lists)
-    sync_catalog(ws.spark, cleaned, table, path, ["published_date"], mode=REPLACE_PARTITIONS)
+    insert_batch(books.raw_to_cleaned(catalog, lists), table, path or ws.path("cleaned"), FULL_BUILD, "published_date")
     return table
 
 
@@ -120,7 +125,7 @@ def run_cleaned_to_curated(ws: Workspace, cleaned_table: str | None = None,
     path = path or ws.path("curated")
     curated = books.cleaned_to_curated(read_catalog_table(ws.spark, cleaned_table), max_price,
                                        min_reviews)
-    sync_catalog(ws.spark, curated, table, path, ["published_date"], mode=REPLACE_ALL)
+    publish_table(ws.spark, curated, table, path, ["published_date"])
     return table
 
 

@@ -7,6 +7,7 @@ partition overwrite set for the session, so partitions that the rows don't name
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -76,9 +77,8 @@ def sync_catalog(spark: SparkSession, df: DataFrame, name: str, path: str,
     as its own option. Later writes first add any new columns to the
     registered schema (old rows read NULL there). Appends and partition
     replacement insert through the table, so Spark registers exactly the
-    partitions it wrote instead of re-listing the whole folder. Replacing the
-    whole table writes by path and re-declares the table, so that emptied
-    partitions leave the catalog too.
+    partitions it wrote instead of re-listing the whole folder. To replace a whole
+    table, use :func:`publish_table`.
     """
     if not spark.catalog.tableExists(name):
         declare_partitioned_table(spark, name, df.schema, partition_by, path)
@@ -91,12 +91,6 @@ def sync_catalog(spark: SparkSession, df: DataFrame, name: str, path: str,
     # The table's column order (data columns, then partition columns); absent columns are NULL.
     ordered = df.select(*[(F.col(f.name) if f.name in df.columns else F.lit(None))
                           .cast(f.dataType).alias(f.name) for f in table_fields])
-    if mode == REPLACE_ALL:
-        write_partitioned_parquet(ordered, path, partition_by, mode)
-        schema = spark.table(name).schema
-        spark.sql(f"DROP TABLE {name}")
-        declare_partitioned_table(spark, name, schema, partition_by, path)
-        return
     if mode not in (APPEND, REPLACE_PARTITIONS):
         raise ValueError(f"unknown write mode {mode!r}")
     view = f"zoneflow_rows_{uuid.uuid4().hex[:12]}"
@@ -111,6 +105,25 @@ def sync_catalog(spark: SparkSession, df: DataFrame, name: str, path: str,
         spark.catalog.dropTempView(view)
 
 
+def publish_table(spark: SparkSession, df: DataFrame, name: str, path: str, partition_by: list[str]) -> None:
+    """Replace everything that readers find under ``name`` by ``df``, in one step.
+
+    Each version is a table of its own, in a new folder under ``path``, and ``name`` is a view of
+    the newest complete one. A stop at any point leaves the version before it readable. Versions before the last two
+    leave the catalog; their files stay.
+    """
+    database, _, short = name.rpartition(".")
+    known = sorted(t.name for t in spark.catalog.listTables(database or None, f"{short}_v*"))
+    version = f"{name}_v{time.time_ns():020d}"
+    declare_partitioned_table(spark, version, df.schema, partition_by, f"{path.rstrip('/')}/{version.rpartition('_')[2]}")
+    sync_catalog(spark, df, version, path, partition_by)
+    if not known and spark.catalog.tableExists(name):  # a plain table from before its first publication
+        spark.sql(f"DROP TABLE {name}")
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM {version}")
+    for old in known[:-1]:
+        spark.sql(f"DROP TABLE {database + '.' if database else ''}{old}")
+
+
 def declare_partitioned_table(spark: SparkSession, name: str, schema: T.StructType,
                               partition_by: list[str], path: str) -> None:
     """Create a Parquet table whose overwrites replace only the partitions written."""

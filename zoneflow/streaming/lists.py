@@ -17,14 +17,6 @@ from zoneflow.operators import books
 from zoneflow.sources.documents import with_fetch_id
 from zoneflow.streaming.sinks import insert_batch, read_table_fresh, write_batch
 
-#: Batch number of cleaned rows that a full build put into the table; those of streams start at 0.
-FULL_BUILD = -1
-
-
-def start_cleaned_table(catalog: DataFrame, lists: DataFrame, table: str, path: str) -> None:
-    """Fill the cleaned table with all landed list snapshots, so that later runs add to them."""
-    insert_batch(books.raw_to_cleaned(catalog, lists), table, path, FULL_BUILD, "published_date")
-
 
 def run_incremental_list_ingest(spark: SparkSession, landing: str, catalog: DataFrame,
                                 table: str, path: str, quarantine: str, checkpoint: str,
@@ -54,4 +46,5 @@ def run_incremental_list_ingest(spark: SparkSession, landing: str, catalog: Data
 
 
 def read_cleaned(spark: SparkSession, table: str) -> DataFrame:
-    return read_table_fresh(spark, table).select(*[f.name for f in schemas.CLEANED.fields])
+    """The cleaned rows of full builds and increments."""
+    return read_table_fresh(spark, table).select(*schemas.CLEANED.names)
