@@ -9,8 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zoneflow.llm.storage import stored
 from zoneflow.llm.words import SHINGLE_WORDS, chain, hash_words, long_lists, slices, split_words
+from zoneflow.session import stored
 
 #: Words that are a unit when they follow a number.
 UNITS = ["mm", "cm", "m", "km", "inch", "inches", "ft", "feet", "yards", "mile", "miles", "metres", "meters",
@@ -30,17 +30,18 @@ _ENDS_SENTENCE[list(b".!?:;")] = True
 _NUMBER, _UNIT, _NAME = 1, 2, 3
 
 
-def _templates(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def _templates(texts: pa.Array, short: list[int] | None) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Windows of canonical words: their document, place and hash, the hashes that fill their slots, and if they are literal.
 
     A number, a unit after a number, and a capitalised word inside a sentence
     each become a placeholder of their type. The slots are a windows x words
     array that holds 0 for plain words. A window with too few plain words is literal: it
-    has the hash of its actual words, and no slots.
+    has the hash of its actual words, and no slots. So have all runs of ``short`` numbers of words; if that is None,
+    each text with too few words for a window is such a run itself.
     """
     words = split_words(texts)
     n, data = len(words.start), words.data
-    if n < SHINGLE_WORDS:
+    if not n:
         return (np.zeros(0, np.int64),) * 2 + (np.zeros(0, _U), np.zeros((0, SHINGLE_WORDS), _U), np.zeros(0, bool))
     start, end = words.start.copy(), words.end.copy()
     for _ in range(3):  # outer quotes, brackets and stops
@@ -48,6 +49,13 @@ def _templates(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.
         end -= _PUNCTUATION[data[end - 1]] & (end - start > 1)
     core = words.hash_of(start, end)
     doc, head = words.doc, data[start]
+    runs = []
+    for size in range(1, SHINGLE_WORDS) if short is None else short:
+        hashes = chain(core, size)
+        at = np.flatnonzero((doc[:len(hashes)] == doc[size - 1:]) & ((words.counts[doc[:len(hashes)]] == size) | (short is not None)))
+        runs.append((doc[at], at - words.first[doc[at]], hashes[at], np.zeros((len(at), SHINGLE_WORDS), _U), np.ones(len(at), bool)))
+    if n < SHINGLE_WORDS:
+        return tuple(map(np.concatenate, zip(*runs))) if runs else _templates(texts[:0], None)
     following = np.zeros(n, dtype=bool)
     following[1:] = (doc[1:] == doc[:-1]) & ~_ENDS_SENTENCE[data[words.end[:-1] - 1]]
     second = data[np.minimum(start + 1, len(data) - 1)]
@@ -67,15 +75,15 @@ def _templates(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.
     at = np.flatnonzero(doc[:len(hashes)] == doc[SHINGLE_WORDS - 1:])
     filled, literal = filled[at], literal[at]
     filled[literal] = 0
-    return doc[at], at - words.first[doc[at]], hashes[at], filled, literal
+    return tuple(map(np.concatenate, zip((doc[at], at - words.first[doc[at]], hashes[at], filled, literal), *runs)))
 
 
-def _windows(key: str, wanted: np.ndarray | None):
+def _windows(key: str, wanted: np.ndarray | None, short: list[int] | None = None):
     """A task function that returns the template windows of ``text`` that may be ``wanted``."""
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
-                doc, at, hashes, filled, literal = _templates(part.column("text"))
+                doc, at, hashes, filled, literal = _templates(part.column("text"), short)
                 if wanted is not None:
                     place = hashes & _U((1 << FILTER_BITS) - 1)
                     hit = (wanted[(place >> _U(6)).astype(np.int64)] >> (place & _U(63))) & _U(1) == 1
@@ -109,7 +117,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, percent: int = 75) -> Data
     ``percent`` of the item's windows. Windows of little but numbers, names and units match only word for word; they
     count where the others alone do not show a copy. Returns ``doc_id``, ``item_id``, ``matched``, ``windows``.
 
-    Items of under five words, null texts and null ids match nothing. Items that repeat an
+    An item of under five words matches word for word. Empty and null texts and null ids match nothing. Items that repeat an
     id are one item with several texts, and the best one counts.
     """
     doc_kind, item_kind = (df.schema[c].dataType.simpleString() for df, c in ((docs, "doc_id"), (benchmark, "item_id")))
@@ -120,9 +128,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, percent: int = 75) -> Data
     # A window that an item repeats counts once; else each copy would match each copy in a document.
     items = stored(items.groupBy("item", "window").agg(F.min(F.struct("literal", "at", "slots")).alias("place")).select("item", "window", "place.*"),
                    "benchmark-windows")
+    sizes = texts.select(F.size(F.regexp_extract_all("text", F.lit(r"[^\x20\x09-\x0D]+"), F.lit(0))).alias("words")).distinct()
+    short = [r.words for r in sizes.where(F.col("words").between(1, SHINGLE_WORDS - 1)).collect()]
     sizes = items.groupBy("item").agg(F.count("*").alias("_all"), F.count_if(~F.col("literal")).alias("_templates"))
     places = (docs.where("doc_id IS NOT NULL").select("doc_id", "text")
-              .mapInArrow(_windows("doc_id", _filter(items)), f"doc_id {doc_kind}, {rest}"))
+              .mapInArrow(_windows("doc_id", _filter(items), short), f"doc_id {doc_kind}, {rest}"))
     pairs = F.filter(F.arrays_zip(F.col("slots").alias("theirs"), F.col("item_slots").alias("ours")), lambda x: x["ours"] != 0)
     matches = (places.join(items.select("item", "window", F.col("at").alias("item_at"), F.col("slots").alias("item_slots"),
                                         F.col("literal").alias("item_literal")), "window")

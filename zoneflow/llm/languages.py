@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -19,7 +18,6 @@ SAMPLE = 500
 SYMBOLS = 128
 UNKNOWN = "und"
 
-_LETTER = re.compile(r"[^\W\d_]")
 _LOWER = np.arange(256)
 _LOWER[ord("A"):ord("Z") + 1] += 32
 
@@ -119,7 +117,7 @@ def identify_languages(docs: DataFrame, model: ContextTrees) -> DataFrame:
         for batch in batches:
             for part in slices(batch):
                 bits = trees.code_lengths(part.column("text"))
-                known = np.array([bool(t and _LETTER.search(t)) for t in part.column("text").to_pylist()]) & (bits.shape[1] > 0)
+                known = np.array([any(map(str.isalpha, t or "")) for t in part.column("text").to_pylist()]) & (bits.shape[1] > 0)
                 best = np.full(len(part), len(trees.languages))
                 score = np.zeros(len(part))
                 if bits.shape[1]:

@@ -12,7 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from zoneflow.llm.storage import stored
+from zoneflow.session import stored
 
 MIN_WORDS = 50
 
@@ -99,14 +99,13 @@ def remove_repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFra
     has no words left. Blank lines within a deleted run may stay. A null text stays null, and a row without an id is unchanged.
     Rows that repeat an id are not copies of each other.
     """
-    runs = repeated_runs(docs, min_words).groupBy("doc_id").agg(F.collect_set(F.struct("first", "last")).alias("_runs"))
-    lines = F.split("text", "\n")
-    gone = F.array_sort(F.array_distinct(F.flatten(F.transform("_runs", lambda r: F.sequence(r["first"], r["last"])))))
-    kept = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), F.col("removed_lines"))
+    runs = repeated_runs(docs, min_words).groupBy("doc_id").agg(F.collect_set(F.struct("first", "last")).alias("runs"))
     columns = [c for c in docs.columns if c not in ("text", "removed_lines")]
-    return (docs.drop("removed_lines").join(runs, "doc_id", "left")
-            .withColumn("removed_lines", F.coalesce(gone, F.array().cast("array<int>")))
-            .withColumn("_lines", lines)
-            .withColumn("text", F.when(F.size("removed_lines") == 0, F.col("text")).otherwise(
-                F.array_join(F.transform(kept, lambda i: F.get("_lines", i)), "\n")))
-            .select(*columns, "text", "removed_lines"))
+    gone = F.array_sort(F.array_distinct(F.flatten(F.transform("runs", lambda r: F.sequence(r["first"], r["last"])))))
+    kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), F.col("gone"))
+    return (docs.select("doc_id", F.struct(*columns, "text").alias("doc")).join(runs, "doc_id", "left")
+            .withColumn("gone", F.coalesce(gone, F.array().cast("array<int>")))
+            .withColumn("lines", F.split("doc.text", "\n"))
+            .withColumn("cleaned", F.when(F.size("gone") == 0, F.col("doc.text")).otherwise(
+                F.array_join(F.transform(kept, lambda i: F.get("lines", i)), "\n")))
+            .select(*(F.col("doc")[c].alias(c) for c in columns), F.col("cleaned").alias("text"), F.col("gone").alias("removed_lines")))

@@ -9,9 +9,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zoneflow.llm.components import connected_components
-from zoneflow.llm.storage import stored
-from zoneflow.llm.words import chain, long_lists, mix, shingles, slices, split_words
+from zoneflow.llm.words import long_lists, mix, shingles, slices, split_words
+from zoneflow.operators.components import connected_components
+from zoneflow.session import stored
 
 BANDS, BAND_ROWS = 40, 4
 #: A prime, so that "start + k * step" visits every slot once.

@@ -17,7 +17,7 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 class Gru:
     """Parameters: input rows for each class, recurrent weights, and the softmax over classes."""
 
-    inputs: np.ndarray      # (classes + 1) x 3 units: update gate, reset gate, candidate; the last row starts a text
+    inputs: np.ndarray      # classes x 3 units: update gate, reset gate, candidate; the last class ends a text
     recurrent: np.ndarray   # units x 3 units
     output: np.ndarray      # units x classes
     bias: np.ndarray
@@ -26,7 +26,16 @@ class Gru:
     def new(cls, classes: int, units: int, seed: int = 3) -> "Gru":
         random = np.random.default_rng(seed)
         draw = lambda *shape: random.normal(0, shape[0] ** -0.5 if len(shape) > 1 else 0, shape).astype(np.float32)
-        return cls(draw(classes + 1, 3 * units), draw(units, 3 * units), draw(units, classes), np.zeros(classes, np.float32))
+        return cls(draw(classes, 3 * units), draw(units, 3 * units), draw(units, classes), np.zeros(classes, np.float32))
+
+    @property
+    def parts(self) -> list[np.ndarray]:
+        return [self.inputs, self.recurrent, self.output, self.bias]
+
+    def with_parameters(self, flat: np.ndarray) -> "Gru":
+        """A network of the same shape with these parameters."""
+        cuts = np.cumsum([p.size for p in self.parts])[:-1]
+        return Gru(*(x.reshape(p.shape).astype(np.float32) for x, p in zip(np.split(flat, cuts), self.parts)))
 
     @property
     def units(self) -> int:
@@ -45,13 +54,13 @@ class Gru:
     def log_likelihood(self, classes: np.ndarray, first: np.ndarray) -> np.ndarray:
         """Natural log-probability of each whole class sequence ``classes[first[d]:first[d + 1]]``.
 
-        All documents advance together, longest first, and each keeps its state to its end.
+        All documents advance together, longest first, and each keeps its state to its end. A text begins as if after the end of another.
         """
         sizes = np.diff(first)
         order = np.argsort(-sizes, kind="stable")
         start, sizes = first[:-1][order], sizes[order]
         state = np.zeros((len(order), self.units), np.float32)
-        last = np.full(len(order), len(self.bias))
+        last = np.full(len(order), len(self.bias) - 1)
         total = np.zeros(len(order))
         ends = np.searchsorted(-sizes, -np.arange(sizes[0] if len(sizes) else 0), side="left")
         for t, n in enumerate(ends):
@@ -64,16 +73,20 @@ class Gru:
         return out
 
 
-def train(classes: np.ndarray, n_classes: int, units: int = 24, streams: int = 128, epochs: int = 4, rate: float = 0.01) -> Gru:
-    """Truncated backpropagation: the text is cut into parallel streams, read in windows that hand on their state."""
-    net = Gru.new(n_classes, units)
+def train(classes: np.ndarray, n_classes: int, units: int = 24, streams: int = 128, epochs: int = 4, rate: float = 0.01,
+          start: Gru | None = None) -> Gru:
+    """Truncated backpropagation: the text is cut into parallel streams, read in windows that hand on their state.
+
+    With ``start``, training goes on from a copy of that network.
+    """
+    net = start.with_parameters(np.concatenate([p.ravel() for p in start.parts])) if start else Gru.new(n_classes, units)
     length = len(classes) // streams
     if length < 2:
         return net
     text = classes[:streams * length].reshape(streams, length)
-    parts = [net.inputs, net.recurrent, net.output, net.bias]
+    parts = net.parts
     mean, square, step = [np.zeros_like(p) for p in parts], [np.zeros_like(p) for p in parts], 0
-    u = units
+    u = net.units
     for epoch in range(epochs):
         state = np.zeros((streams, u), np.float32)
         for at in range(0, length - 1, WINDOW):
