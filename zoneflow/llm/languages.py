@@ -3,51 +3,100 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from zoneflow.llm.words import slices, text_bytes
 
 #: About as many documents of each language are read for its statistics.
 SAMPLE = 500
-#: Different bytes that are told apart; the rarest ones of the sample share the last symbol.
-SYMBOLS = 128
+#: A byte is predicted from up to as many bytes before it.
+DEPTH = 4
+#: A language's tree keeps its most frequent strings of 1 to DEPTH + 1 bytes, which take 12 bytes each.
+TREE_SIZE = 1 << 16
 UNKNOWN = "und"
 
 _LOWER = np.arange(256)
 _LOWER[ord("A"):ord("Z") + 1] += 32
 
 
+def _strings(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Each byte with the DEPTH before it as one number, the byte itself on top and the farthest one lowest.
+
+    A text begins as if after spaces. Without its lowest bytes, the number stands for a shorter context.
+    """
+    symbols = _LOWER[data]
+    place = np.arange(len(data)) - np.repeat(bounds[:-1], np.diff(bounds))
+    out = symbols.copy()
+    for k in range(1, DEPTH + 1):
+        out = out << 8 | np.where(place >= k, np.roll(symbols, k), 0x20)
+    return out
+
+
+def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each wanted number is in the sorted keys, and whether it is there."""
+    if not len(keys):
+        return np.zeros(len(wanted), np.int64), np.zeros(len(wanted), bool)
+    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return at, keys[at] == wanted
+
+
+@dataclass
+class ContextTree:
+    """Code lengths of bytes after the contexts that a language was seen to have.
+
+    A context that saw t bytes, u of them different, gives one that it saw n times (n + u * p) / (t + u), where p is
+    the probability after the context without its farthest byte, and any other byte u * p / (t + u).
+    Below the empty context, all 256 bytes are equally likely. So the probabilities after any context add up to 1.
+    """
+
+    #: For contexts of 0, 1, 2... bytes: sorted strings with their bits, sorted contexts with the bits of leaving them.
+    levels: list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]] = field(default_factory=list)
+
+    def add_level(self, strings: np.ndarray, counts: np.ndarray) -> None:
+        """Learn contexts one byte longer than so far, from distinct strings and how often they occur."""
+        k = len(self.levels)
+        order = np.argsort(strings)
+        strings, counts = strings[order], counts[order]
+        contexts, owner, kinds = np.unique(strings & (1 << 8 * k) - 1, return_inverse=True, return_counts=True)
+        total = np.bincount(owner, counts, len(contexts)) + kinds
+        shorter = np.exp2(-self.bits(strings << 8 * (DEPTH - k)))
+        bits = np.log2(total[owner] / (counts + kinds[owner] * shorter))
+        self.levels.append((strings, bits.astype(np.float32), contexts, np.log2(total / kinds).astype(np.float32)))
+
+    def bits(self, strings: np.ndarray) -> np.ndarray:
+        """Bits that the top byte of each string needs after the others."""
+        out = np.full(len(strings), 8.0)
+        for k, (seen, bits, contexts, leave) in enumerate(self.levels):
+            string = strings >> 8 * (DEPTH - k)
+            at, known = _find(contexts, string & (1 << 8 * k) - 1)
+            out[known] += leave[at[known]]
+            at, known = _find(seen, string)
+            out[known] = bits[at[known]]
+        return out
+
+
 @dataclass
-class ContextTrees:
-    """Code lengths in bits of a symbol after any two others, for every language."""
+class LanguageTrees:
+    """One context tree for each language."""
 
     languages: list[str]
-    symbol: np.ndarray    # of each byte
-    bits: np.ndarray      # (context, context, symbol) x languages, as one table
+    trees: list[ContextTree]
 
     def code_lengths(self, texts: pa.Array) -> np.ndarray:
         """Bits that each language's tree needs for each text (documents x languages)."""
         data, bounds = text_bytes(texts)
-        size = round(len(self.bits) ** (1 / 3))
-        place = _trigrams(self.symbol[data], bounds, size, int(self.symbol[0x20]))
-        lengths = np.stack([np.concatenate([[0.0], np.cumsum(self.bits[:, k][place], dtype=np.float64)])
-                            for k in range(len(self.languages))], 1) if len(self.languages) else np.zeros((len(data) + 1, 0))
-        return lengths[bounds[1:]] - lengths[bounds[:-1]]
-
-
-def _trigrams(symbols: np.ndarray, bounds: np.ndarray, size: int, space: int) -> np.ndarray:
-    """Each symbol with the two before it as one number; a text begins as if after two spaces."""
-    before, before2 = np.roll(symbols, 1), np.roll(symbols, 2)
-    starts = bounds[:-1][np.diff(bounds) > 0]
-    before[starts] = before2[starts] = space
-    seconds = bounds[:-1][np.diff(bounds) > 1] + 1
-    before2[seconds] = space
-    return (before2 * size + before) * size + symbols
+        coded = pa.array(_strings(data, bounds)).dictionary_encode()  # texts repeat most of their strings
+        strings, place = coded.dictionary.to_numpy(), coded.indices.to_numpy()
+        out = np.zeros((len(texts), len(self.trees)))
+        for k, tree in enumerate(self.trees):
+            total = np.concatenate([[0.0], np.cumsum(tree.bits(strings)[place])])
+            out[:, k] = total[bounds[1:]] - total[bounds[:-1]]
+        return out
 
 
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -55,54 +104,40 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batch):
             langs = part.column("lang").to_pylist()
             for lang in sorted(set(langs)):
-                data, bounds = text_bytes(part.filter(pa.array([x == lang for x in langs])).column("text"))
-                grams, counts = np.unique(_trigrams(_LOWER[data], bounds, 256, 0x20), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array([lang] * len(grams), pa.string()), pa.array(grams), pa.array(counts)],
-                                                 names=["lang", "gram", "n"])
-
-
-def _tree_bits(counts: np.ndarray) -> np.ndarray:
-    """Code lengths from counts of (context, context, symbol), with escapes to shorter contexts.
-
-    A context that saw t symbols, u of them different, gives a seen one count / (t + u) and leaves
-    u / (t + u) to the next shorter context; after the empty one, all symbols are equally likely.
-    """
-    chance = np.full(counts.shape[-1], 1 / counts.shape[-1])
-    for seen in (counts.sum((0, 1)), counts.sum(0), counts):
-        total, kinds = seen.sum(-1, keepdims=True), (seen > 0).sum(-1, keepdims=True)
-        # An unseen context escapes for certain. A seen symbol can be reached both ways, which keeps the sum at 1.
-        chance = np.where(total > 0, (seen + kinds * chance) / np.maximum(total + kinds, 1), chance)
-    return -np.log2(chance).astype(np.float32)
+                strings = _strings(*text_bytes(part.filter(pa.array([x == lang for x in langs])).column("text")))
+                for k in range(DEPTH + 1):
+                    found, counts = np.unique(strings >> 8 * (DEPTH - k), return_counts=True)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([lang] * len(found), pa.string()), pa.array(np.full(len(found), k, np.int32)), pa.array(found), pa.array(counts)],
+                        names=["lang", "level", "string", "n"])
 
 
-def fit_languages(docs: DataFrame, sample: int = SAMPLE) -> ContextTrees:
+def fit_languages(docs: DataFrame, sample: int = SAMPLE, tree_size: int = TREE_SIZE) -> LanguageTrees:
     """Learn a context tree of each ``lang`` from about ``sample`` of its documents, drawn by the hash of their id.
 
-    Rows with a null ``lang`` or text are left out. Only counts of byte triples come to the driver.
+    Rows with a null ``lang`` or text are left out. Only the ``tree_size`` most frequent strings of each language
+    come to the driver. A string is never more frequent than a part of it, so no context lacks its shorter ones.
     """
     docs = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
     share = docs.groupBy("lang").agg((F.lit(float(sample)) / F.count("*")).alias("_share"))
     drawn = (docs.select("doc_id", "lang", "text").join(F.broadcast(share), "lang")
              .where(F.pmod(F.xxhash64("doc_id", F.lit("language")), F.lit(1 << 30)) < F.col("_share") * (1 << 30)))
-    grams = (drawn.select("lang", "text").mapInArrow(_counted, "lang string, gram bigint, n bigint")
-             .groupBy("lang", "gram").agg(F.sum("n").alias("n")).toPandas())
-    languages = sorted(grams["lang"].unique())
-    gram, n = grams["gram"].to_numpy(dtype=np.int64), grams["n"].to_numpy(dtype=np.int64)
-    often = np.bincount(gram & 255, n, 256).astype(float)
-    often[0x20] = np.inf
-    ranked = [b for b in np.argsort(-often, kind="stable") if often[b] > 0][:SYMBOLS - 1]
-    symbol = np.full(256, len(ranked), dtype=np.int64)
-    symbol[ranked] = np.arange(len(ranked))
-    size = len(ranked) + 1
-    place = (symbol[gram >> 16] * size + symbol[gram >> 8 & 255]) * size + symbol[gram & 255]
-    bits = np.empty((size ** 3, len(languages)), dtype=np.float32)
-    for k, lang in enumerate(languages):
-        own = (grams["lang"] == lang).to_numpy()
-        bits[:, k] = _tree_bits(np.bincount(place[own], n[own], size ** 3).reshape(size, size, size)).reshape(-1)
-    return ContextTrees(languages, symbol[_LOWER], np.asfortranarray(bits))
-
-
-def identify_languages(docs: DataFrame, model: ContextTrees) -> DataFrame:
+    often = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "level", "string"))
+    found = (drawn.select("lang", "text").mapInArrow(_counted, "lang string, level int, string bigint, n bigint")
+             .groupBy("lang", "level", "string").agg(F.sum("n").alias("n"))
+             .withColumn("place", often).where(F.col("place") <= tree_size).drop("place").toPandas())
+    languages = sorted(found["lang"].unique())
+    trees = []
+    for lang in languages:
+        own, tree = found[found["lang"] == lang], ContextTree()
+        for k in range(DEPTH + 1):
+            level = own[own["level"] == k]
+            tree.add_level(level["string"].to_numpy(dtype=np.int64), level["n"].to_numpy(dtype=np.int64))
+        trees.append(tree)
+    return LanguageTrees(languages, trees)
+
+
+def identify_languages(docs: DataFrame, model: LanguageTrees) -> DataFrame:
     """The language whose tree needs the fewest bits for each whole text.
 
     Returns ``doc_id``, ``lang_pred`` and ``score``, the language's probability among those learned.
