@@ -22,6 +22,15 @@ def _n_words(line: Column) -> Column:
     return F.regexp_count(line, F.lit(r"[^\x20\x09-\x0D]+"))
 
 
+def _named(*parts: Column) -> Column:
+    """One name for names in a row: 96 bits, from two unrelated hashes, as a corpus has too many runs for 64."""
+    return F.struct(F.xxhash64(*(p["name"] for p in parts)).alias("name"), F.hash(*(p["check"] for p in parts)).alias("check"))
+
+
+def _text_name(text: Column) -> Column:
+    return _named(F.struct(text.alias("name"), text.alias("check")))
+
+
 def _doubled(values: str, half: int, join: Callable[[Column, Column], Column]) -> Column:
     """Each entry joined with the one ``half`` places on (null beyond the end)."""
     return F.transform(values, lambda x, i: join(x, F.get(F.col(values), i + half)))
@@ -33,7 +42,7 @@ def _step(k: int, min_words: int) -> Callable[[Column], Column]:
         words = s["words"] + F.get(F.col(f"_n{k}"), s["to"])
         return F.when(words < min_words, F.struct(
             (s["to"] + (1 << k)).alias("to"), words.alias("words"),
-            F.xxhash64(s["name"], F.get(F.col(f"_id{k}"), s["to"])).alias("name"))).otherwise(s)
+            _named(s["name"], F.get(F.col(f"_id{k}"), s["to"])).alias("name"))).otherwise(s)
     return step
 
 
@@ -50,16 +59,16 @@ def _prefix_names(df: DataFrame, lines: str, min_words: int, out: str) -> DataFr
     df = df.withColumn("_id0", F.transform(lines, lambda x: x["id"]))
     df = df.withColumn("_n0", F.transform(lines, lambda x: x["words"].cast("bigint")))
     for k in range(1, levels):
-        df = df.withColumn(f"_id{k}", _doubled(f"_id{k - 1}", 1 << (k - 1), F.xxhash64))
+        df = df.withColumn(f"_id{k}", _doubled(f"_id{k - 1}", 1 << (k - 1), _named))
         df = df.withColumn(f"_n{k}", _doubled(f"_n{k - 1}", 1 << (k - 1), lambda x, y: x + y))
     df = df.withColumn("_walk", F.transform(lines, lambda x, i: F.struct(
-        i.alias("to"), F.lit(0).cast("bigint").alias("words"), F.lit(0).cast("bigint").alias("name"))))
+        i.alias("to"), F.lit(0).cast("bigint").alias("words"), _text_name(F.lit("")).alias("name"))))
     for k in reversed(range(levels)):
         df = df.withColumn("_walk", F.transform("_walk", _step(k, min_words)))
     ids, at = F.col("_id0"), F.transform(lines, lambda x: x["at"])
     found = F.transform("_walk", lambda s, i: F.struct(
         F.get(at, i).alias("first"), F.get(at, s["to"]).alias("last"),
-        F.xxhash64(s["name"], F.get(ids, s["to"])).alias("name")))
+        _named(s["name"], F.get(ids, s["to"])).alias("name")))
     return (df.withColumn(out, F.filter(found, lambda s: s["last"].isNotNull()))
             .drop("_walk", *(f"_{x}{k}" for x in ("id", "n") for k in range(levels))))
 
@@ -75,17 +84,17 @@ def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     line = F.transform(F.split("text", "\n"), lambda x, i: F.struct(i.alias("at"), F.trim(x).alias("line")))
     df = docs.select("doc_id", F.filter(line, lambda x: x["line"] != "").alias("_line"))
     df = df.select("doc_id", F.transform("_line", lambda x: F.struct(
-        x["at"].alias("at"), F.xxhash64(x["line"]).alias("id"), _n_words(x["line"]).alias("words"))).alias("_line"))
+        x["at"].alias("at"), _text_name(x["line"]).alias("id"), _n_words(x["line"]).alias("words"))).alias("_line"))
     df = df.withColumn("_line", F.filter("_line", lambda x: x["words"] > 0))
     df = _prefix_names(df, "_line", min_words, "_down")
     df = _prefix_names(df.withColumn("_line", F.reverse("_line")), "_line", min_words, "_up")
     ups = F.transform("_up", lambda s: F.struct(s["last"].alias("first"), s["first"].alias("last"),
-                                                F.xxhash64(s["name"], F.lit("up")).alias("name")))
+                                                _named(s["name"], _text_name(F.lit("up"))).alias("name")))
     runs = stored(df.where("doc_id IS NOT NULL").select("doc_id", F.explode(F.concat("_down", ups)).alias("run"))
-                  .select("doc_id", "run.*"), "line-runs")
-    original = (runs.groupBy("name").agg(F.min(F.struct("doc_id", "first")).alias("_original"), F.count("*").alias("_n"))
+                  .select("doc_id", "run.first", "run.last", "run.name.*"), "line-runs")
+    original = (runs.groupBy("name", "check").agg(F.min(F.struct("doc_id", "first")).alias("_original"), F.count("*").alias("_n"))
                 .where("_n > 1").drop("_n"))
-    return (runs.join(original, "name").where(F.struct("doc_id", "first") > F.col("_original"))
+    return (runs.join(original, ["name", "check"]).where(F.struct("doc_id", "first") > F.col("_original"))
             .select("doc_id", "first", "last"))
 
 

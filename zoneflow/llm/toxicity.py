@@ -20,6 +20,10 @@ STEM_BYTES = (4, 5, 6)
 MAX_TERMS = 4096
 #: Least log-likelihood gain of a term, so that chance finds of a small sample stay out.
 MIN_GAIN = 8.0
+#: So many of the other terms, the most frequent, are tried in pairs with each other and with as many as PARTNERS chosen ones.
+FREQUENT, PARTNERS = 1536, 512
+#: Least log-likelihood gain of a pair. It is higher, as there are millions of pairs.
+MIN_PAIR_GAIN = 24.0
 SAMPLE = 20_000
 
 _U = np.uint64
@@ -108,8 +112,9 @@ def _fit(labels: np.ndarray, doc: np.ndarray, term: np.ndarray, known: np.ndarra
 def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> FactorizationMachine:
     """Fit on at most about ``sample`` documents that have a ``toxic`` label.
 
-    Spark counts the sample's terms by label; only the MAX_TERMS terms that tell most about the
-    label, and the sample reduced to them, come to the driver. Without any labels the model
+    Spark counts the sample's terms by label. The model knows the MAX_TERMS terms that tell most about the
+    label, and those of the FREQUENT most frequent others that tell something beside another term. Only the
+    sample reduced to these comes to the driver. Without any labels the model
     gives every text the same score.
     """
     lists = stored(labelled_sample(docs, labels, "toxic", sample).select("label", "text")
@@ -121,6 +126,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Fa
     odds = (F.col("toxic") + base) / (F.col("all") + 1)
     gain = F.col("all") * (odds * F.log(odds / base) + (1 - odds) * F.log((1 - odds) / (1 - base)))
     chosen = [r.term for r in counts.where(gain >= MIN_GAIN).orderBy(gain.desc(), "term").limit(MAX_TERMS).select("term").collect()]
+    others = [r.term for r in counts.where(gain < MIN_GAIN).orderBy(F.desc("all"), "term").limit(FREQUENT).select("term").collect()]
+    chosen += _telling_in_pairs(lists, others, chosen[:PARTNERS])
     known = np.full(1 << TERM_BITS, -1, dtype=np.int64)
     known[np.array(chosen, dtype=np.int64)] = np.arange(len(chosen))
     few = _reduced(lists, chosen).toPandas()
@@ -129,6 +136,40 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Fa
     return _fit(few["label"].to_numpy(dtype=float), np.repeat(np.arange(len(few)), sizes), term, known, max(1, len(chosen)))
 
 
+def _telling_in_pairs(lists: DataFrame, terms: list[int], partners: list[int]) -> list[int]:
+    """The terms beside which another one of ``terms`` or ``partners`` says something else about the label than alone.
+
+    Each document of the sample comes to the driver as one bit a term.
+    """
+    pool = np.array(terms + partners, dtype=np.int64)
+
+    def marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        place = np.full(1 << TERM_BITS, -1)
+        place[pool] = np.arange(len(pool))
+        for batch in batches:
+            found = batch.column("terms")
+            at, row = place[found.flatten().to_numpy()], np.repeat(np.arange(len(batch)), found.value_lengths().to_numpy())
+            bits = np.zeros((len(batch), len(pool)), dtype=bool)
+            bits[row[at >= 0], at[at >= 0]] = True
+            yield pa.RecordBatch.from_arrays([batch.column("label"), pa.array([x.tobytes() for x in np.packbits(bits, 1)], pa.binary())],
+                                             names=["label", "bits"])
+
+    docs = lists.mapInArrow(marked, "label int, bits binary").toPandas()
+    if not len(terms) or not len(docs):
+        return []
+    has = np.unpackbits(np.frombuffer(b"".join(docs["bits"]), np.uint8).reshape(len(docs), -1), 1, len(pool)).astype(np.float32)
+    toxic = has[docs["label"].to_numpy() > 0]
+    base = (len(toxic) + 0.5) / (len(docs) + 1)
+    alone = (toxic.sum(0) + base) / (has.sum(0) + 1)
+    odds = np.log(alone / (1 - alone))
+    both, bad = has[:, :len(terms)].T @ has, toxic[:, :len(terms)].T @ toxic
+    expected = np.clip(1 / (1 + np.exp(np.log(base / (1 - base)) - odds[:len(terms), None] - odds)), 1e-6, 1 - 1e-6)
+    seen = (bad + expected) / (both + 1)
+    gain = both * (seen * np.log(seen / expected) + (1 - seen) * np.log((1 - seen) / (1 - expected)))
+    np.fill_diagonal(gain, 0)
+    return [t for t, g in zip(terms, gain.max(1)) if g >= MIN_PAIR_GAIN]
+
+
 def _reduced(lists: DataFrame, chosen: list[int]) -> DataFrame:
     """Reduce each list to the chosen terms."""
     return lists.select("label", F.array_intersect("terms", F.lit(chosen).cast("array<int>")).alias("terms"))
