@@ -157,12 +157,18 @@ def _telling_in_pairs(lists: DataFrame, terms: list[int], partners: list[int]) -
     docs = lists.mapInArrow(marked, "label int, bits binary").toPandas()
     if not len(terms) or not len(docs):
         return []
-    has = np.unpackbits(np.frombuffer(b"".join(docs["bits"]), np.uint8).reshape(len(docs), -1), 1, len(pool)).astype(np.float32)
-    toxic = has[docs["label"].to_numpy() > 0]
-    base = (len(toxic) + 0.5) / (len(docs) + 1)
-    alone = (toxic.sum(0) + base) / (has.sum(0) + 1)
+    label = docs["label"].to_numpy() > 0
+    count, toxic = np.zeros((2, len(pool)))
+    both, bad = np.zeros((2, len(terms), len(pool)), dtype=np.float32)
+    for at in range(0, len(docs), 2048):  # a few documents at a time, to keep the memory small
+        has = np.unpackbits(np.frombuffer(b"".join(docs["bits"][at:at + 2048]), np.uint8).reshape(-1, (len(pool) + 7) // 8), 1, len(pool))
+        for rows, alone, pairs in ((has, count, both), (has[label[at:at + 2048]], toxic, bad)):
+            rows = rows.astype(np.float32)
+            alone += rows.sum(0)
+            pairs += rows[:, :len(terms)].T @ rows
+    base = (label.sum() + 0.5) / (len(docs) + 1)
+    alone = ((toxic + base) / (count + 1)).astype(np.float32)
     odds = np.log(alone / (1 - alone))
-    both, bad = has[:, :len(terms)].T @ has, toxic[:, :len(terms)].T @ toxic
     expected = np.clip(1 / (1 + np.exp(np.log(base / (1 - base)) - odds[:len(terms), None] - odds)), 1e-6, 1 - 1e-6)
     seen = (bad + expected) / (both + 1)
     gain = both * (seen * np.log(seen / expected) + (1 - seen) * np.log((1 - seen) / (1 - expected)))
