@@ -271,6 +271,11 @@ def gap_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return listening.gap_sessions(_events(spark, data_dir))
 
 
+def peak_concurrent_plays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most songs playing at one moment of each day."""
+    return listening.peak_concurrent_plays(_events(spark, data_dir))
+
+
 def listener_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listeners of each starting week who play again in later weeks."""
     return listening.listener_retention(_events(spark, data_dir))

@@ -11,6 +11,8 @@ from zoneflow.operators.star import filter_next_song
 
 DAY_MS = 86_400_000
 DEFAULT_GAP_MINUTES = 30
+#: Seconds after which a play counts as over at the latest, so that absurd lengths stay within the calendar (about 30 years).
+LONGEST_PLAY = 1_000_000_000
 
 
 def weekly_artist_plays(fact: DataFrame) -> DataFrame:
@@ -86,3 +88,31 @@ def listener_retention(events: DataFrame) -> DataFrame:
     size = F.max("active_users").over(Window.partitionBy("cohort_week"))  # all of them play in week 0
     return active.select("cohort_week", "weeks_since", size.alias("cohort_users"), "active_users",
                          (F.col("active_users") / size).alias("retention"))
+
+
+def peak_concurrent_plays(events: DataFrame) -> DataFrame:
+    """The largest number of songs playing in one second of each day, and the first second with that number.
+
+    A play covers its ``length``, rounded up to whole seconds, from its start on. Plays without a positive, finite
+    length are left out, as are days on which no play starts. Plays that began on an earlier day count.
+
+    Starts and ends are summed by second first. So a day is a window over at most 86,400 rows however many plays it
+    has, and days are tied together by one number each: the plays in progress at midnight.
+    """
+    plays = unique_events(filter_next_song(events).where("ts IS NOT NULL AND length > 0 AND length < double('infinity')"), ["ts", "length"])
+    start = F.call_function("div", F.col("ts"), F.lit(1000))
+    end = start + F.least(F.ceil("length"), F.lit(LONGEST_PLAY))
+    changes = plays.select(F.explode(F.array(*(
+        F.struct(second.alias("second"), F.lit(n).cast("bigint").alias("n"), F.lit(starts).alias("starts"))
+        for second, n, starts in ((start, 1, True), (end, -1, False), (start - F.pmod(start, F.lit(DAY_MS // 1000)), 0, False))))).alias("c"))
+    seconds = (changes.groupBy("c.second").agg(F.sum("c.n").alias("n"), F.max("c.starts").alias("starts"))
+               .withColumn("day", F.floor(F.col("second") / (DAY_MS // 1000))))
+    earlier = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    midnight = (seconds.groupBy("day").agg(F.sum("n").alias("n"))
+                .select("day", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before")))
+    playing = F.sum("n").over(Window.partitionBy("day").orderBy("second"))
+    peaks = (seconds.withColumn("playing", playing).groupBy("day")
+             .agg(F.max(F.struct("playing", (-F.col("second")).alias("at"))).alias("peak"), F.max("starts").alias("starts"))
+             .where("starts").join(midnight, "day"))
+    at = epoch_ms_to_timestamp(F.col("peak.at") * -1000)
+    return peaks.select(F.to_date(at).alias("day"), (F.col("peak.playing") + F.col("before")).alias("peak_plays"), at.alias("peak_at"))
