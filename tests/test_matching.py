@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+import re
 import unicodedata
 from collections import defaultdict
 
@@ -116,6 +117,12 @@ def test_similar_artists_equal_all_pairs(spark, many):
     assert sorted(map(tuple, got.collect())) == sorted(expected)
 
 
+def test_similar_artists_count_pairs_where_they_are_made(spark):
+    fact = spark.createDataFrame([(user, f"A{i}") for user in range(3) for i in range(20)], "user_id long, artist_id string")
+    plan = similar_artists.similar_artists(fact)._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(" in plan and not re.search(r"hashpartitioning\(a#\w+, b#\w+", plan)
+
+
 def listeners(spark, n, change=None):
     """Users who visit the upgrade page are likelier to pay in the month after."""
     rng, day, rows = random.Random(1), 86_400_000, []
