@@ -11,7 +11,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zoneflow.llm.recurrent import Gru, train, word_classes
+from zoneflow.llm.recurrent import Gru, neighbour_cells, train, word_classes
 from zoneflow.llm.words import Words, slices, split_words
 from zoneflow.session import stored
 
@@ -19,10 +19,10 @@ from zoneflow.session import stored
 FREQUENT = 1 << 15
 #: Classes of frequent words, and of the others by their last letters.
 CLASSES, ENDINGS = 96, 32
-#: Documents from which the driver makes the word classes and a first network.
-SAMPLE = 3_000
-#: One in so many of all documents goes on training that network, in all tasks.
-SHARE = 4
+#: Words are classed by how often each of so many frequent ones stands before and after them.
+NEIGHBOURS = 256
+#: Documents that the network sees first, on the driver, so that all tasks train it on from one state.
+FIRST = 3_000
 _U = np.uint64
 _MERGE = 1 << 20
 
@@ -114,12 +114,39 @@ def _trained_on_all(docs: DataFrame, network: Gru, classes_of: Callable[[pa.Arra
     return network.with_parameters(found["value"].to_numpy()) if len(found) else network
 
 
-def fit_language_model(docs: DataFrame, sample: int = SAMPLE) -> LanguageModel:
-    """Count the words of all ``docs``, and train the network on a fixed share of them.
+def _neighbour_counts(docs: DataFrame, numbers: Callable[[pa.Array], np.ndarray], n_words: int) -> np.ndarray:
+    """How often each frequent word stands beside the most frequent ones, in all texts.
+
+    However large the corpus, the table has FREQUENT * 2 * NEIGHBOURS cells at most. Tasks send those that aren't zero.
+    """
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[tuple[np.ndarray, np.ndarray]] = []
+
+        def merged() -> tuple[np.ndarray, np.ndarray]:
+            cells, group = np.unique(np.concatenate([c for c, _ in held]), return_inverse=True)
+            return cells, np.bincount(group, np.concatenate([n for _, n in held])).astype(np.int64)
+
+        for batch in batches:
+            for part in slices(batch):
+                held.append(np.unique(neighbour_cells(numbers(part.column("text")), n_words, NEIGHBOURS), return_counts=True))
+                if sum(len(c) for c, _ in held) > 2 * _MERGE + 2 * len(held[0][0]):
+                    held[:] = [merged()]
+        if held:
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in merged()], names=["cell", "n"])
+
+    found = (docs.select("text").mapInArrow(counted, "cell bigint, n bigint").groupBy("cell").agg(F.sum("n").alias("n"))
+             .select(F.col("cell").cast("int"), F.col("n").cast("float")).toArrow())
+    table = np.zeros(n_words * 2 * NEIGHBOURS, np.float32)
+    table[found["cell"].to_numpy()] = found["n"].to_numpy()
+    return table.reshape(n_words, 2 * NEIGHBOURS)
+
+
+def fit_language_model(docs: DataFrame) -> LanguageModel:
+    """Count the words of all ``docs`` and their neighbours, and train the network on all of them.
 
     The counts stay in a table that grows with the corpus. The driver gets the FREQUENT most frequent
-    words, totals by ending, and about ``sample`` documents as numbers, for word classes and a first network. One
-    document in SHARE then trains it further where it is read.
+    words, totals by ending, the neighbours of frequent words, from which it makes classes, and about FIRST documents as
+    numbers. These only give the network a common start; every document then trains it where it is read.
     """
     texts = docs.select(F.coalesce("text", F.lit("")).alias("text"), "doc_id")
     counts = stored(texts.select("text").mapInArrow(_counted, "word bigint, ending int, n bigint")
@@ -134,7 +161,7 @@ def fit_language_model(docs: DataFrame, sample: int = SAMPLE) -> LanguageModel:
     rare = left - np.stack([np.bincount(ending, n, ENDINGS), np.bincount(ending, minlength=ENDINGS)], 1)
     order = np.argsort(hashes)
 
-    share = min(1.0, sample / max(1, ends))
+    share = min(1.0, FIRST / max(1, ends))
     drawn = texts.where(F.pmod(F.xxhash64("doc_id", F.lit("network")), F.lit(1 << 30)) < int(share * (1 << 30)))
     sorted_words, rank = hashes[order], order
     end = len(top) + ENDINGS
@@ -153,12 +180,11 @@ def fit_language_model(docs: DataFrame, sample: int = SAMPLE) -> LanguageModel:
 
     rows = drawn.select("text").mapInArrow(numbered, "words array<int>").toPandas()["words"]
     stream = np.concatenate([np.zeros(0, np.int64), *rows]).astype(np.int64)
-    group = word_classes(stream, len(top), CLASSES)
+    group = word_classes(_neighbour_counts(texts, lambda text: numbers(text)[0], len(top)), CLASSES)
     class_of = np.concatenate([group, CLASSES + np.arange(ENDINGS + 1)])
     network = train(class_of[stream], CLASSES + ENDINGS + 1) if ends else None
     if network:
-        share = texts.where(F.pmod(F.xxhash64("doc_id", F.lit("share")), F.lit(SHARE)) == 0)
-        network = _trained_on_all(share, network, lambda text: class_of[numbers(text)[0]])
+        network = _trained_on_all(texts, network, lambda text: class_of[numbers(text)[0]])
     return LanguageModel(counts, int(left[:, 0].sum()) + ends, int(left[:, 1].sum()) + (ends > 0), ends, sorted_words, n[order], group[order],
                          np.log10(n / np.maximum(np.bincount(group, n, CLASSES), 1)[group])[order], -np.log10(rare.sum(1) + 1), network)
 

@@ -104,7 +104,7 @@ def train(classes: np.ndarray, n_classes: int, units: int = 24, streams: int = 1
             back = chance @ net.output.T
             slope = [np.zeros_like(net.inputs), np.zeros_like(net.recurrent),
                      hidden.reshape(-1, u).T @ chance.reshape(-1, n_classes), chance.sum((0, 1))]
-            later = np.zeros_like(state)
+            later, inward = np.zeros_like(state), np.empty((wanted.shape[1], streams, 3 * u), np.float32)
             for t in reversed(range(wanted.shape[1])):
                 before, last, update, reset, kept, new = seen[t]
                 down = back[:, t] + later
@@ -114,7 +114,11 @@ def train(classes: np.ndarray, n_classes: int, units: int = 24, streams: int = 1
                 later = down * (1 - update) + d_kept * reset + d_gates @ net.recurrent[:, :2 * u].T
                 slope[1][:, :2 * u] += before.T @ d_gates
                 slope[1][:, 2 * u:] += kept.T @ d_new
-                np.add.at(slope[0], last, np.concatenate([d_gates, d_new], 1))
+                inward[t, :, :2 * u], inward[t, :, 2 * u:] = d_gates, d_new
+            last = text[:, at:at + wanted.shape[1]].T.ravel()
+            order = np.argsort(last, kind="stable")
+            found, first = np.unique(last[order], return_index=True)
+            slope[0][found] = np.add.reduceat(inward.reshape(-1, 3 * u)[order], first, axis=0)
             step += 1
             pace = rate * (1 - (epoch * length + at) / (epochs * length)) * np.sqrt(1 - 0.999 ** step) / (1 - 0.9 ** step)
             norm = max(1.0, float(np.sqrt(sum((s * s).sum() for s in slope))))
@@ -126,21 +130,28 @@ def train(classes: np.ndarray, n_classes: int, units: int = 24, streams: int = 1
     return net
 
 
-def word_classes(streams: np.ndarray, n_words: int, n_classes: int, neighbours: int = 256, rounds: int = 8) -> np.ndarray:
-    """Group words by the words beside them (k-means on the direction of their neighbour counts).
+def neighbour_cells(stream: np.ndarray, n_words: int, size: int) -> np.ndarray:
+    """For each two adjacent words the cells of a table with ``n_words`` rows: what stands before a word, then what after.
 
-    ``streams`` is running text in which the words to group are 0 to n_words - 1, most frequent first.
+    ``stream`` is running text; neighbours from ``size`` on are left out.
     """
-    size = min(neighbours, int(streams.max(initial=0)) + 1)
-    table = np.zeros((n_words, 2 * size), np.float32)
-    for side, (word, other) in enumerate(((streams[1:], streams[:-1]), (streams[:-1], streams[1:]))):
+    cells = []
+    for side, (word, other) in enumerate(((stream[1:], stream[:-1]), (stream[:-1], stream[1:]))):
         use = (word < n_words) & (other < size)
-        table[:, side * size:(side + 1) * size] = np.bincount(word[use] * size + other[use], minlength=n_words * size).reshape(n_words, size)
-    table = np.sqrt(table)
+        cells.append(word[use] * (2 * size) + side * size + other[use])
+    return np.concatenate(cells)
+
+
+def word_classes(table: np.ndarray, n_classes: int, rounds: int = 8) -> np.ndarray:
+    """Group words by the words beside them: k-means on the direction of their neighbour counts.
+
+    ``table`` has a row of counts for each word, most frequent first.
+    """
+    table = np.sqrt(table, dtype=np.float32)
     table /= np.maximum(np.linalg.norm(table, axis=1, keepdims=True), 1e-6)
     centres = table[:n_classes].copy()
-    group = np.zeros(n_words, np.int64)
-    for _ in range(rounds if n_words else 0):
+    group = np.zeros(len(table), np.int64)
+    for _ in range(rounds if len(table) else 0):
         group = (table @ centres.T).argmax(1)
         for k in np.unique(group):
             centre = table[group == k].sum(0)
