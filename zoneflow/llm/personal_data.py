@@ -1,7 +1,7 @@
 """Personal data in texts: strict patterns, and further candidates chosen by boosted trees.
 
-Everything that touches documents is a SQL function. Only the features of a bounded sample of
-candidates come to the driver, where the trees are fitted.
+Everything that touches documents is a SQL function. Only counts of candidates with the same features
+come to the driver, where the trees are fitted.
 """
 
 from __future__ import annotations
@@ -28,7 +28,6 @@ CANDIDATES = {
     "email": r"(?<![^\s<>(),;])[^\s@<>(),;]{1,64}(?:@|\x20?[\[(](?:at|AT)[\])]\x20?)[^\s@<>(),;]{3,255}",
     "number": r"(?<![0-9A-Za-z.])[+(]?[0-9](?:[\x20().-]{0,2}[0-9]){7,24}(?![0-9A-Za-z])",
 }
-SAMPLE = 4_000
 FEATURES = 13
 PRECISION = 0.95
 _BYTE = "0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])"
@@ -122,27 +121,38 @@ class SpanModel:
     limit: float
 
 
-def fit_spans(docs: DataFrame, sample: int = SAMPLE, precision: float = PRECISION, per_document: int = 50) -> SpanModel:
-    """Learn from candidates that the strict patterns confirm or not, in about ``sample`` documents with an @ or a digit.
+def _counted_candidates(docs: DataFrame, per_document: int) -> DataFrame:
+    """All candidates by ``half`` and features ``x``: their weight ``n``, and that of those which a base span touches, ``true``.
 
-    The first ``per_document`` candidates of each are used, so that a log file with thousands of addresses
-    doesn't outweigh all other documents. This limits what the trees learn from, not what is found.
+    Sizes over 32 are rounded up to multiples of 32, which bounds the number of rows.
+    """
+    found = with_candidates(with_base_spans(docs.where(F.col("text").rlike("[0-9@]")).select("text")))
+    weight = F.greatest(F.lit(1), F.least(F.lit(1_000_000), F.floor(F.lit(1_000_000 * per_document) / F.size("candidates")))).cast("bigint")
+    return (found.where(F.size("candidates") > 0)
+            .select(weight.alias("n"), F.explode(F.transform("candidates", lambda c: F.struct(
+                F.transform(c["features"], lambda v: F.when(v > 32, F.ceil(v / 32) * 32.0).otherwise(v)).alias("x"), _overlaps(c).alias("y"),
+                F.pmod(F.xxhash64(c["value"]), F.lit(2)).alias("half")))).alias("c"))
+            .groupBy("c.half", "c.x").agg(F.sum("n").alias("n"), F.sum(F.when(F.col("c.y"), F.col("n")).otherwise(0)).alias("true")))
+
+
+def fit_spans(docs: DataFrame, precision: float = PRECISION, per_document: int = 50) -> SpanModel:
+    """Learn from all candidates in ``docs``, which the strict patterns confirm or not.
+
+    Those of a document with more than ``per_document`` weigh as much as so many together, so that a log file with
+    thousands of addresses doesn't outweigh all other documents.
 
     The features leave out what the strict patterns test (check digits and ranges), so the trees
-    find what looks and stands like personal data. The limit is the lowest that keeps
-    ``precision`` on the half of the sample that the trees haven't seen.
+    find what looks and stands like personal data. They learn from one half of the different values. The limit is
+    the lowest that keeps ``precision`` on the other half.
     """
-    docs = docs.where(F.col("text").rlike("[0-9@]"))
-    share = min(1.0, sample / max(1, docs.count()))
-    drawn = docs.where(F.pmod(F.xxhash64("doc_id", F.lit("spans")), F.lit(1 << 30)) < int(share * (1 << 30)))
-    rows = (with_candidates(with_base_spans(drawn.select("doc_id", "text")))
-            .select(F.explode(F.slice(F.transform("candidates", lambda c: F.struct(c["features"].alias("x"), _overlaps(c).alias("y"))), 1, per_document)).alias("c"))
-            .select("c.*").collect())
-    x, y = np.array([r.x for r in rows], dtype=float).reshape(len(rows), FEATURES), np.array([r.y for r in rows], dtype=float)
-    trees = fit_trees(x[::2], y[::2]) if len(rows) > 1 else []
-    odds, true = log_odds(trees, x[1::2]), y[1::2]
+    rows = sorted(_counted_candidates(docs, per_document).collect(), key=lambda r: (r.half, r.x))
+    half, n = np.array([r.half for r in rows], dtype=int), np.array([r.n for r in rows], dtype=float) / 1_000_000
+    x, true = np.array([r.x for r in rows], dtype=float).reshape(len(rows), FEATURES), np.array([r.true for r in rows], dtype=float) / 1_000_000
+    learn, test = half == 0, half == 1
+    trees = fit_trees(x[learn], true[learn] / n[learn], n[learn]) if learn.any() else []
+    odds, true, n = log_odds(trees, x[test]), true[test], n[test]
     order = np.argsort(-odds, kind="stable")
-    exact = np.cumsum(true[order]) / np.arange(1, len(order) + 1)
+    exact = np.cumsum(true[order]) / np.cumsum(n[order])
     last = np.append(np.diff(odds[order]) != 0, True) if len(order) else np.zeros(0, bool)  # equal scores stay together
     good = np.flatnonzero((exact >= precision) & last)
     return SpanModel(trees, float(odds[order][good[-1]]) if len(good) else float("inf"))
