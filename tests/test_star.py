@@ -195,3 +195,11 @@ def test_rejected_star_schema_leaves_the_old_tables(spark, ws, tmp_path):
     with pytest.raises(quality.QualityCheckError):
         star_jobs.load_star_schema(ws, str(events), str(songs))
     assert {name: spark.table(ws.table(name)).collect() for name in quality.STAR_TABLES} == before
+
+
+def test_small_files_are_staged_by_few_tasks(spark, ws, tmp_path):
+    for i in range(400):
+        (tmp_path / f"{i}.json").write_text(f'{{"song_id": "S{i}"}}\n')
+    star_jobs.stage_copy(ws, ws.table("staging_songs"), f"{tmp_path}/*.json", schemas.SONG_CATALOG)
+    staged = spark.table(ws.table("staging_songs"))
+    assert staged.count() == 400 and len(staged.inputFiles()) <= spark.sparkContext.defaultParallelism + 1
