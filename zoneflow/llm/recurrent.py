@@ -7,10 +7,18 @@ from dataclasses import dataclass
 import numpy as np
 
 WINDOW = 32
+#: Documents that are scored at once; their scores fit into a processor's cache.
+TOGETHER = 512
+#: Up to this size, sums of exponentials stay well within 32-bit floats.
+BOUND = 80
 
 
-def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-x))
+def _sigmoid(x: np.ndarray) -> None:
+    """In place, as new memory would take longer than the sums."""
+    np.negative(x, out=x)
+    np.exp(x, out=x)
+    x += 1
+    np.reciprocal(x, out=x)
 
 
 @dataclass
@@ -41,36 +49,53 @@ class Gru:
     def units(self) -> int:
         return len(self.recurrent)
 
-    def step(self, state: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, tuple[np.ndarray, ...]]:
-        """The state after one more class, and what the way back needs."""
+    def step(self, state: np.ndarray, gates: np.ndarray, new: np.ndarray) -> np.ndarray:
+        """The state after one more class.
+
+        ``gates`` and ``new`` hold the input rows of that class. They are overwritten with the values that the way back needs.
+        """
         u = self.units
-        x = self.inputs[last]
-        gates = _sigmoid(x[:, :2 * u] + state @ self.recurrent[:, :2 * u])
-        update, reset = gates[:, :u], gates[:, u:]
-        kept = reset * state
-        new = np.tanh(x[:, 2 * u:] + kept @ self.recurrent[:, 2 * u:])
-        return state + update * (new - state), (state, last, update, reset, kept, new)
+        gates += state @ self.recurrent[:, :2 * u]
+        _sigmoid(gates)
+        new += (gates[:, u:] * state) @ self.recurrent[:, 2 * u:]
+        np.tanh(new, out=new)
+        return state + gates[:, :u] * (new - state)
+
+    def scores(self, state: np.ndarray, out: np.ndarray) -> np.ndarray:
+        """Scores of all classes, written to ``out``. Their exponentials are in proportion to the chances.
+
+        A state lies between -1 and 1, which bounds the scores. Only beyond BOUND must the largest one be taken off.
+        """
+        np.matmul(state, self.output, out=out)
+        out += self.bias
+        if (np.abs(self.output).sum(0) + np.abs(self.bias)).max() > BOUND:
+            out -= out.max(1, keepdims=True)
+        return out
 
     def log_likelihood(self, classes: np.ndarray, first: np.ndarray) -> np.ndarray:
         """Natural log-probability of each whole class sequence ``classes[first[d]:first[d + 1]]``.
 
-        All documents advance together, longest first, and each keeps its state to its end. A text begins as if after the end of another.
+        TOGETHER documents of like length advance at once, longest first, and each keeps its state to its end. A text begins as if after the
+        end of another.
         """
         sizes = np.diff(first)
         order = np.argsort(-sizes, kind="stable")
-        start, sizes = first[:-1][order], sizes[order]
-        state = np.zeros((len(order), self.units), np.float32)
-        last = np.full(len(order), len(self.bias) - 1)
         total = np.zeros(len(order))
-        ends = np.searchsorted(-sizes, -np.arange(sizes[0] if len(sizes) else 0), side="left")
-        for t, n in enumerate(ends):
-            state, last = self.step(state[:n], last[:n])[0], classes[start[:n] + t]
-            scores = state @ self.output + self.bias
-            top = scores.max(1)
-            total[:n] += scores[np.arange(n), last] - top - np.log(np.exp(scores - top[:, None]).sum(1))
-        out = np.empty(len(order))
-        out[order] = total
-        return out
+        to_gates, to_new = np.split(self.inputs, [2 * self.units], axis=1)
+        to_gates, to_new, ones = to_gates.copy(), to_new.copy(), np.ones(len(self.bias), np.float32)
+        room, row = np.empty((TOGETHER, len(self.bias)), np.float32), np.arange(TOGETHER)
+        for at in range(0, len(order), TOGETHER):
+            docs = order[at:at + TOGETHER]
+            start, length, found = first[docs], sizes[docs], np.zeros(len(docs))
+            state, last = np.zeros((len(docs), self.units), np.float32), np.full(len(docs), len(self.bias) - 1)
+            for t, n in enumerate(np.searchsorted(-length, -np.arange(length[0]), side="left")):
+                state = self.step(state[:n], to_gates.take(last[:n], 0), to_new.take(last[:n], 0))
+                last = classes[start[:n] + t]
+                scores = self.scores(state, room[:n])
+                found[:n] += scores[row[:n], last]
+                found[:n] -= np.log(np.exp(scores, out=scores) @ ones)
+            total[docs] = found
+        return total
 
 
 def train(classes: np.ndarray, n_classes: int, units: int = 24, streams: int = 128, epochs: int = 4, rate: float = 0.01,
@@ -83,42 +108,51 @@ def train(classes: np.ndarray, n_classes: int, units: int = 24, streams: int = 1
     length = len(classes) // streams
     if length < 2:
         return net
-    text = classes[:streams * length].reshape(streams, length)
+    text = classes[:streams * length].reshape(streams, length).T.astype(np.min_scalar_type(n_classes), order="C")  # small numbers are sorted faster
     parts = net.parts
     mean, square, step = [np.zeros_like(p) for p in parts], [np.zeros_like(p) for p in parts], 0
-    u = net.units
+    u, ones = net.units, np.ones(n_classes, np.float32)
+    room = [np.empty((WINDOW + 1, streams, size), np.float32) for size in (u, 2 * u, u, 3 * u, n_classes)]  # used again for each window
     for epoch in range(epochs):
         state = np.zeros((streams, u), np.float32)
         for at in range(0, length - 1, WINDOW):
-            seen, states, wanted = [], [], text[:, at + 1:at + 1 + WINDOW]
-            for t in range(wanted.shape[1]):
-                state, cache = net.step(state, text[:, at + t])
-                seen.append(cache)
-                states.append(state)
-            hidden = np.stack(states, 1)
-            scores = hidden @ net.output + net.bias
-            chance = np.exp(scores - scores.max(2, keepdims=True))
-            chance /= chance.sum(2, keepdims=True)
-            chance[np.arange(streams)[:, None], np.arange(wanted.shape[1]), wanted] -= 1
-            chance /= wanted.size
-            back = chance @ net.output.T
-            slope = [np.zeros_like(net.inputs), np.zeros_like(net.recurrent),
-                     hidden.reshape(-1, u).T @ chance.reshape(-1, n_classes), chance.sum((0, 1))]
-            later, inward = np.zeros_like(state), np.empty((wanted.shape[1], streams, 3 * u), np.float32)
-            for t in reversed(range(wanted.shape[1])):
-                before, last, update, reset, kept, new = seen[t]
-                down = back[:, t] + later
-                d_new = down * update * (1 - new * new)
-                d_kept = d_new @ net.recurrent[:, 2 * u:].T
-                d_gates = np.concatenate([down * (new - before) * update * (1 - update), d_kept * before * reset * (1 - reset)], 1)
-                later = down * (1 - update) + d_kept * reset + d_gates @ net.recurrent[:, :2 * u].T
-                slope[1][:, :2 * u] += before.T @ d_gates
-                slope[1][:, 2 * u:] += kept.T @ d_new
-                inward[t, :, :2 * u], inward[t, :, 2 * u:] = d_gates, d_new
-            last = text[:, at:at + wanted.shape[1]].T.ravel()
-            order = np.argsort(last, kind="stable")
-            found, first = np.unique(last[order], return_index=True)
-            slope[0][found] = np.add.reduceat(inward.reshape(-1, 3 * u)[order], first, axis=0)
+            wanted = text[at + 1:at + 1 + WINDOW]
+            steps, last = len(wanted), text[at:at + len(wanted)]
+            states, (gates, new, inward, chance) = room[0][:steps + 1], (r[:steps] for r in room[1:])
+            net.inputs[:, :2 * u].take(last, 0, out=gates, mode="clip")
+            net.inputs[:, 2 * u:].take(last, 0, out=new, mode="clip")
+            states[0] = state
+            for t in range(steps):
+                states[t + 1] = state = net.step(state, gates[t], new[t])
+            before, hidden = states[:-1], states[1:].reshape(-1, u)
+
+            chance = net.scores(hidden, chance.reshape(-1, n_classes))
+            np.exp(chance, out=chance)
+            chance *= (1 / (wanted.size * (chance @ ones)))[:, None]
+            chance[np.arange(wanted.size), wanted.ravel()] -= 1 / wanted.size
+            back = (chance @ net.output.T).reshape(steps, streams, u)
+
+            # What doesn't depend on later steps is worked out for the whole window at once.
+            update, reset = gates[..., :u].copy(), gates[..., u:].copy()
+            stays, kept = 1 - update, reset * before
+            to_new, to_update, to_reset = update * (1 - new * new), (new - before) * update * stays, kept * (1 - reset)
+            gates_back, new_back = net.recurrent[:, :2 * u].T.copy(), net.recurrent[:, 2 * u:].T.copy()
+            later = np.zeros_like(state)
+            for t in reversed(range(steps)):
+                down, into = back[t] + later, inward[t]
+                d_new = down * to_new[t]
+                d_kept = d_new @ new_back
+                into[:, 2 * u:] = d_new
+                np.multiply(down, to_update[t], out=into[:, :u])
+                np.multiply(d_kept, to_reset[t], out=into[:, u:2 * u])
+                later = down * stays[t] + d_kept * reset[t] + into[:, :2 * u] @ gates_back
+            inward = inward.reshape(-1, 3 * u)
+            slope = [np.zeros_like(net.inputs),
+                     np.concatenate([before.reshape(-1, u).T @ inward[:, :2 * u], kept.reshape(-1, u).T @ inward[:, 2 * u:]], 1),
+                     hidden.T @ chance, np.ones(wanted.size, np.float32) @ chance]
+            order = np.argsort(last.ravel(), kind="stable")
+            found, first = np.unique(last.ravel()[order], return_index=True)
+            slope[0][found] = np.add.reduceat(inward.take(order, 0), first, axis=0)
             step += 1
             pace = rate * (1 - (epoch * length + at) / (epochs * length)) * np.sqrt(1 - 0.999 ** step) / (1 - 0.9 ** step)
             norm = max(1.0, float(np.sqrt(sum((s * s).sum() for s in slope))))
